@@ -1,0 +1,25 @@
+"""Broadcast only behind a proven size bound.
+
+A dimension is counted before it is broadcast. Beyond the bound the join is
+left to the planner, where adaptive execution still turns it into a broadcast
+join if the shuffled side turns out small at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def max_broadcast_rows(df: DataFrame) -> int:
+    conf = df.sparkSession.conf.get("ghostwatch.broadcast.maxRows", None)
+    return int(conf) if conf else DEFAULT_MAX_BROADCAST_ROWS
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``broadcast(df)`` if it holds at most ``max_rows`` rows, else ``df`` unchanged."""
+    limit = max_broadcast_rows(df) if max_rows is None else max_rows
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
