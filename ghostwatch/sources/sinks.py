@@ -36,9 +36,16 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+def _rebalanced(df: DataFrame, *columns: str) -> DataFrame:
+    # One shuffle on the partition columns, so each folder gets few files;
+    # adaptive execution splits a partition that is too large for one task
+    # and merges small ones. It adds no extra pass over the input.
+    return df.hint("rebalance", *columns)
+
+
 def write_observations(observations: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """The observation table, partitioned by service_date (sweeps read one partition)."""
-    write_table(observations, path, ["service_date"], mode)
+    write_table(_rebalanced(observations, "service_date"), path, ["service_date"], mode)
 
 
 def with_hour_partitions(positions: DataFrame) -> DataFrame:
@@ -50,4 +57,9 @@ def with_hour_partitions(positions: DataFrame) -> DataFrame:
 
 def write_positions(positions: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Vehicle positions partitioned by UTC date and hour (retention drops whole hours)."""
-    write_table(with_hour_partitions(positions), path, ["poll_date", "poll_hour"], mode)
+    write_table(
+        _rebalanced(with_hour_partitions(positions), "poll_date", "poll_hour"),
+        path,
+        ["poll_date", "poll_hour"],
+        mode,
+    )
