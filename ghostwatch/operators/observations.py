@@ -46,11 +46,11 @@ SIGHTING_COLUMNS = [
 ]
 
 
-def enrich_stop_updates(updates: DataFrame, dimension: DataFrame) -> DataFrame:
+def enrich_stop_updates(updates: DataFrame, dimension: DataFrame, keep=()) -> DataFrame:
     """Sightings: in-scope stop updates with the derived observation columns.
 
     * scope: route_id exactly a listed route (broadcast join, which also adds
-      operator and spine);
+      operator and spine); ``keep`` names extra input columns to carry along;
     * unset trip_id / stop_id read as '', unset stop_sequence as 0;
     * direction 0 means unset;
     * event time: arrival time unless missing or 0, else departure time;
@@ -60,6 +60,7 @@ def enrich_stop_updates(updates: DataFrame, dimension: DataFrame) -> DataFrame:
     scoped = in_scope(updates, dimension)
     event_time = first_present("arrival_time", "departure_time")
     return scoped.select(
+        *keep,
         "collected_at",
         "feed_pos",
         F.coalesce("trip_id", F.lit("")).alias("trip_id"),
