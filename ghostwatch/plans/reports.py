@@ -132,3 +132,21 @@ def ghost_vehicle_crosscheck(spark: SparkSession, folder: str) -> DataFrame:
     ghosts = detect_ghosts(observations_as_of(C.sightings(t), C.DEFAULT_AS_OF), C.totals(t),
                            C.DEFAULT_AS_OF)
     return R.ghost_vehicle_crosscheck(ghosts, t.vehicle_reports, C.DEFAULT_AS_OF)
+
+
+TRAIN_FROM = dt.date(2026, 3, 2)
+TRAIN_TO = dt.date(2026, 3, 6)
+SCORE_ON = dt.date(2026, 3, 9)
+
+
+def ghost_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Ghost risk of each run of the scoring day, learnt from earlier days only; written once."""
+    from ghostwatch.operators.risk import run_features, score_runs
+    from ghostwatch.session import run_dir
+    from ghostwatch.sources.sinks import write_table
+
+    t = C.tables(spark, folder)
+    runs = run_features(C.observations(t), C.totals(t)).checkpoint()
+    path = run_dir(spark, "ghost_risk")
+    write_table(score_runs(runs, TRAIN_FROM, TRAIN_TO, SCORE_ON), path)
+    return spark.read.parquet(path)

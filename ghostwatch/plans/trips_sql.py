@@ -200,3 +200,38 @@ GHOST_BACKFILL_SQL = _SWEEP_HISTORY.format(per_day="", extra="")
 GHOST_BACKFILL_PER_DAY_SQL = _SWEEP_HISTORY.format(
     per_day=", sweep_date", extra=", sweep_date AS service_date"
 )
+
+# Stored rows act as sightings first seen at first_seen_at (winning ties) and
+# last seen at last_seen_at (losing ties to a real sighting).
+OBSERVATION_UPSERT_SQL = "WITH " + _SIGHTINGS_CTE.format(cut="TRUE") + """,
+parts AS (
+  SELECT trip_id, stop_id, stop_sequence, service_date, route_id, operator, spine, direction_id,
+         scheduled_arrival_secs, actual_arrival_secs, actual_departure_secs, reported_delay_seconds,
+         collected_at AS ft, 1 AS fsrc, feed_pos AS fpos, collected_at AS lt, 1 AS lsrc, feed_pos AS lpos
+  FROM sightings
+  UNION ALL
+  SELECT trip_id, stop_id, stop_sequence, service_date, route_id, operator, spine, direction_id,
+         scheduled_arrival_secs, actual_arrival_secs, actual_departure_secs, reported_delay_seconds,
+         first_seen_at, 0, 0, last_seen_at, 0, 0
+  FROM observation_state
+),
+ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY trip_id, stop_id, stop_sequence, service_date
+                       ORDER BY ft, fsrc, fpos) AS rf,
+    row_number() OVER (PARTITION BY trip_id, stop_id, stop_sequence, service_date
+                       ORDER BY lt DESC, lsrc DESC, lpos DESC) AS rl
+  FROM parts
+)
+SELECT trip_id, stop_id, stop_sequence, service_date,
+  max(CASE WHEN rf = 1 THEN route_id END) AS route_id,
+  max(CASE WHEN rf = 1 THEN operator END) AS operator,
+  max(CASE WHEN rf = 1 THEN direction_id END) AS direction_id,
+  max(CASE WHEN rf = 1 THEN scheduled_arrival_secs END) AS scheduled_arrival_secs,
+  max(CASE WHEN rl = 1 THEN actual_arrival_secs END) AS actual_arrival_secs,
+  max(CASE WHEN rl = 1 THEN actual_departure_secs END) AS actual_departure_secs,
+  max(CASE WHEN rl = 1 THEN reported_delay_seconds END) AS reported_delay_seconds,
+  max(CASE WHEN rf = 1 THEN spine END) AS spine,
+  min(ft) AS first_seen_at, max(lt) AS last_seen_at
+FROM ranked GROUP BY trip_id, stop_id, stop_sequence, service_date
+"""

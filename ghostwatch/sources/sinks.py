@@ -30,10 +30,12 @@ def write_table(
 
 
 def read_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a written table; with a schema, columns come back in its order (partition columns too)."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    return df.select(*schema.fieldNames()) if schema is not None else df
 
 
 def _rebalanced(df: DataFrame, *columns: str) -> DataFrame:
