@@ -73,3 +73,30 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the working folder for one run of one job."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per session.
+
+    The package is zipped into the shared working folder and added with
+    ``addPyFile``, so executors do not depend on how the driver found it.
+    """
+    import zipfile
+
+    if spark.conf.get("ghostwatch.shipped", "false") == "true":
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = run_dir(spark, "pyfiles")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        return
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "ghostwatch.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("ghostwatch.shipped", "true")
