@@ -189,3 +189,16 @@ def test_vehicle_first_row_wins(spark):
     assert set(rows) == {"V1", ""}
     assert rows["V1"].latitude == 53.2
     assert rows[""].trip_id == "T2" and rows[""].latitude == 0.0
+
+
+def test_kpi_csv_round_trip(spark, small, tmp_path):
+    from ghostwatch.operators.kpis import conform, read_kpi_csv
+    from ghostwatch.sources.tables import read_table
+
+    table = conform(read_table(spark, small, "kpi_reports"))
+    path = str(tmp_path / "kpis_csv")
+    table.coalesce(1).write.option("header", True).option("nullValue", "").csv(path)
+    back = read_kpi_csv(spark, path)
+    assert back.schema == table.schema
+    assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
+    assert back.filter("launch_date IS NULL").count() == table.filter("launch_date IS NULL").count() > 0
