@@ -1,12 +1,15 @@
 """Connected components on DataFrames, and vehicle blocks built from them.
 
-Components are found by min-label propagation with pointer jumping: each
-round every node takes the smallest label among itself and its neighbours,
-then jumps to its label's label. Jumping halves path lengths, so the number
-of rounds grows with the logarithm of a component's diameter, not its size.
-Each round is a few joins and a grouped min; the labels are checkpointed to
-the cluster's checkpoint folder so lineage stays short and a lost executor
-recomputes one round only.
+Components are found by alternating two steps on the edge list until it stops
+changing. Each step points the neighbours of a node at the smallest node it
+knows: first the larger neighbours, then the smaller ones. Every edge list
+left behind links the same nodes as before, ends as one star per component,
+and gets there in a number of steps that grows with the logarithm of a
+component's size. A step is a grouped minimum (combined before its shuffle)
+and a join whose skewed keys adaptive execution can split, so a node with
+very many neighbours does not land in one task. Each step is checkpointed to
+the cluster's checkpoint folder, so lineage stays short and a lost executor
+costs one step only.
 """
 
 from __future__ import annotations
@@ -18,52 +21,58 @@ from ghostwatch.functions.columns import utc_date
 from ghostwatch.session import work_dir
 
 
-def connected_components(
-    edges: DataFrame, group_cols: list[str], max_rounds: int = 64
-) -> DataFrame:
+def _point_larger(edges: DataFrame, g: list[str]) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node among it and its neighbours."""
+    both = edges.unionByName(edges.select(*g, F.col("low").alias("high"), F.col("high").alias("low")))
+    least = both.groupBy(*g, "high").agg(F.min("low").alias("least"))
+    least = least.select(*g, "high", F.least("high", "least").alias("least"))
+    # Here (low, high) is an edge seen from its smaller end.
+    seen = edges.select(*g, F.col("low").alias("high"), F.col("high").alias("neighbour"))
+    return seen.join(least, [*g, "high"]).select(
+        *g, F.col("neighbour").alias("high"), F.col("least").alias("low")
+    ).distinct()
+
+
+def _point_smaller(edges: DataFrame, g: list[str]) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy(*g, "high").agg(F.min("low").alias("least"))
+    moved = edges.join(least, [*g, "high"]).filter(F.col("low") != F.col("least")).select(
+        *g, F.col("low").alias("high"), F.col("least").alias("low")
+    )
+    return moved.unionByName(least.withColumnRenamed("least", "low")).distinct()
+
+
+def _fingerprint(edges: DataFrame, g: list[str]) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*g, "high", "low"))).first())
+
+
+def connected_components(edges: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
     """Label every node with the smallest node of its component, per group.
 
-    ``edges`` has ``group_cols`` plus string columns ``src`` and ``dst``.
-    Returns ``group_cols, node, component``.
+    ``edges`` has ``group_cols`` plus ``src`` and ``dst`` of one orderable type.
+    Rows with a null end are ignored; a node that occurs only in edges to
+    itself is a component of its own. Returns ``group_cols, node, component``.
     """
     work_dir(edges.sparkSession)
-    g = list(group_cols)
-    both = (
-        edges.select(*g, F.col("src").alias("a"), F.col("dst").alias("b"))
-        .unionByName(edges.select(*g, F.col("dst").alias("a"), F.col("src").alias("b")))
-        .distinct()
-        .checkpoint()
-    )
-    labels = (
-        both.groupBy(*g, F.col("a").alias("node"))
-        .agg(F.least(F.min("b"), F.first("a")).alias("label"))
-        .checkpoint()
-    )
-    for _ in range(max_rounds):
-        neighbour = (
-            both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), [*g, "b"])
-            .groupBy(*g, F.col("a").alias("node"))
-            .agg(F.min("lb").alias("lb"))
-        )
-        spread = labels.join(neighbour, [*g, "node"], "left").select(
-            *g, "node", F.least("label", F.coalesce("lb", "label")).alias("label")
-        )
-        target = spread.select(*g, F.col("node").alias("label"), F.col("label").alias("ll"))
-        jumped = spread.join(target, [*g, "label"], "left").select(
-            *g, "node", F.least("label", F.coalesce("ll", "label")).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), [*g, "node"])
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+    g = list(group_cols or [])
+    known = edges.filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    current = known.select(
+        *g, F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
+    ).distinct().checkpoint()
+    alone = current.filter(F.col("high") == F.col("low")).select(*g, F.col("low").alias("node"))
+    current = current.filter(F.col("high") != F.col("low"))
+    before = _fingerprint(current, g)
+    while before[0]:
+        current = _point_smaller(_point_larger(current, g), g).checkpoint()
+        after = _fingerprint(current, g)
+        if after == before:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.withColumnRenamed("label", "component")
+        before = after
+    members = current.select(*g, F.col("high").alias("node"), F.col("low").alias("component"))
+    centres = alone.unionByName(current.select(*g, F.col("low").alias("node"))).select(
+        *g, "node", F.col("node").alias("component")
+    )
+    return members.unionByName(centres).groupBy(*g, "node").agg(F.min("component").alias("component"))
 
 
 def vehicle_blocks(positions: DataFrame) -> DataFrame:

@@ -78,20 +78,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per session.
 
-    The package is zipped into the shared working folder and added with
-    ``addPyFile``, so executors do not depend on how the driver found it.
+    The package is zipped into a temporary file of the driver and handed to
+    ``addPyFile``, which sends it to every executor, so neither a shared local
+    disk nor a particular file system is needed.
     """
     import zipfile
 
-    if spark.conf.get("ghostwatch.shipped", "false") == "true":
+    if spark.conf.get("ghostwatch.shipped", "") == spark.sparkContext.applicationId:
         return
     package = os.path.dirname(os.path.abspath(__file__))
-    target = run_dir(spark, "pyfiles")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        return
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "ghostwatch.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="ghostwatch-package-"), "ghostwatch.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _dirs, files in os.walk(package):
             for name in files:
@@ -99,4 +95,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package)))
     spark.sparkContext.addPyFile(archive)
-    spark.conf.set("ghostwatch.shipped", "true")
+    spark.conf.set("ghostwatch.shipped", spark.sparkContext.applicationId)
