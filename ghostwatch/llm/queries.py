@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ghostwatch.llm.bpe import encoding_digests
 from ghostwatch.llm.exact_dedup import exact_copies
 from ghostwatch.llm.license_scan import license_report
 from ghostwatch.sources.tables import read_table
@@ -19,3 +22,9 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return license_report(read_table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document encoded to token ids and decoded again, as counts and digests."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return encoding_digests(read_table(spark, folder, "documents"), path)
