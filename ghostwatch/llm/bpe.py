@@ -127,7 +127,7 @@ class Encoder:
 
     def learn(self, known: dict[str, bytes], new: set[str], prefix: str) -> None:
         cut = {text: WORDS.findall(prefix + text) for text in new}
-        words = list({w for ws in cut.values() for w in ws} - self.pieces.keys())
+        words = list({w for ws in cut.values() for w in ws}.difference(self.pieces))
         self.pieces.update(zip(words, self.merge([w.encode() for w in words])))
         ids = self.pieces
         for text, ws in cut.items():
@@ -158,8 +158,8 @@ class Encoder:
                     spaced.update(words[1:])
                 elif single is False:
                     plain.update(words)
-        self.learn(self.plain, plain - self.plain.keys(), "")
-        self.learn(self.spaced, spaced - self.spaced.keys(), " ")
+        self.learn(self.plain, plain.difference(self.plain), "")
+        self.learn(self.spaced, spaced.difference(self.spaced), " ")
         out = []
         for parts in cut:
             ids = []

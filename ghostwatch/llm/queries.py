@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ghostwatch.llm.bpe import encoding_digests
 from ghostwatch.llm.exact_dedup import exact_copies
 from ghostwatch.llm.license_scan import license_report
+from ghostwatch.llm.training_shards import write_training_shards
 from ghostwatch.sources.tables import read_table
 
 
@@ -28,3 +29,9 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer: str | None =
     """Every document encoded to token ids and decoded again, as counts and digests."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return encoding_digests(read_table(spark, folder, "documents"), path)
+
+
+def training_order_index(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as binary training shards; where each document's tokens lie in them."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return write_training_shards(read_table(spark, folder, "documents"), path)[1]
