@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ghostwatch.llm.bpe import encoding_digests
+from ghostwatch.llm.chat_format import render_conversations
 from ghostwatch.llm.exact_dedup import exact_copies
 from ghostwatch.llm.license_scan import license_report
+from ghostwatch.llm.source_mix import mix_sources
 from ghostwatch.llm.training_shards import write_training_shards
 from ghostwatch.sources.tables import read_table
 
+# Shares of the mix; sources not named here split the rest by their size.
+SOURCE_WEIGHTS = {"src0": 0.2}
+
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stands for each group of equal texts, and how large the group is."""
@@ -35,3 +40,13 @@ def training_order_index(spark: SparkSession, folder: str, tokenizer: str | None
     """Write all documents as binary training shards; where each document's tokens lie in them."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return write_training_shards(read_table(spark, folder, "documents"), path)[1]
+
+
+def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation that no longer one continues, rendered for training."""
+    return render_conversations(read_table(spark, folder, "conversations"))
+
+
+def mixed_sources(spark: SparkSession, folder: str, weights: dict[str, float] | None = None) -> DataFrame:
+    """Documents repeated or left out so that the largest source keeps a fifth of the mix."""
+    return mix_sources(read_table(spark, folder, "documents"), weights or SOURCE_WEIGHTS, copy_col="copy")
