@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ghostwatch.llm.bpe import encoding_digests
@@ -12,6 +12,7 @@ from ghostwatch.llm.chat_format import render_conversations
 from ghostwatch.llm.exact_dedup import exact_copies
 from ghostwatch.llm.license_scan import license_report
 from ghostwatch.llm.source_mix import mix_sources
+from ghostwatch.llm.toxicity import DECISION, fit_toxicity, toxicity
 from ghostwatch.llm.training_shards import write_training_shards
 from ghostwatch.sources.tables import read_table
 
@@ -50,3 +51,20 @@ def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str, weights: dict[str, float] | None = None) -> DataFrame:
     """Documents repeated or left out so that the largest source keeps a fifth of the mix."""
     return mix_sources(read_table(spark, folder, "documents"), weights or SOURCE_WEIGHTS, copy_col="copy")
+
+
+def _scored(docs: DataFrame, score: Column, held_out: Column, decision: float) -> DataFrame:
+    rows = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return rows.withColumn("predicted", (F.col("score") >= decision).cast("int"))
+
+
+def _id_fold(folds: int) -> Column:
+    """A fold number from the checksum of the id's text."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from two thirds of the labelled ones."""
+    docs, held_out = read_table(spark, folder, "documents"), _id_fold(3) == 1
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").filter(~held_out))
+    return _scored(docs, toxicity(spark, model, "text"), held_out, DECISION)
