@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ghostwatch.llm import quality_rank
 from ghostwatch.llm.bpe import encoding_digests
 from ghostwatch.llm.chat_format import render_conversations
 from ghostwatch.llm.exact_dedup import exact_copies
 from ghostwatch.llm.license_scan import license_report
+from ghostwatch.llm.quality_rank import fit_quality, quality
 from ghostwatch.llm.source_mix import mix_sources
 from ghostwatch.llm.toxicity import DECISION, fit_toxicity, toxicity
 from ghostwatch.llm.training_shards import write_training_shards
@@ -68,3 +70,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_table(spark, folder, "documents"), _id_fold(3) == 1
     model = fit_toxicity(docs, read_table(spark, folder, "labels").filter(~held_out))
     return _scored(docs, toxicity(spark, model, "text"), held_out, DECISION)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document is, learned from four fifths of the labelled ones."""
+    docs, held_out = read_table(spark, folder, "documents"), _id_fold(5) == 0
+    model = fit_quality(docs, read_table(spark, folder, "labels").filter(~held_out))
+    return _scored(docs, quality(spark, model, "text"), held_out, quality_rank.DECISION)
