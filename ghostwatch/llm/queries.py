@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ghostwatch.llm import quality_rank
 from ghostwatch.llm.bpe import encoding_digests
 from ghostwatch.llm.chat_format import render_conversations
+from ghostwatch.llm.dart_minhash import near_duplicates
 from ghostwatch.llm.exact_dedup import exact_copies
 from ghostwatch.llm.license_scan import license_report
 from ghostwatch.llm.quality_rank import fit_quality, quality
@@ -77,3 +78,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_table(spark, folder, "documents"), _id_fold(5) == 0
     model = fit_quality(docs, read_table(spark, folder, "labels").filter(~held_out))
     return _scored(docs, quality(spark, model, "text"), held_out, quality_rank.DECISION)
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-copies that each document belongs to."""
+    return near_duplicates(read_table(spark, folder, "documents"))
