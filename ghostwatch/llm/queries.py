@@ -17,6 +17,7 @@ from ghostwatch.llm.quality_rank import fit_quality, quality
 from ghostwatch.llm.source_mix import mix_sources
 from ghostwatch.llm.toxicity import DECISION, fit_toxicity, toxicity
 from ghostwatch.llm.training_shards import write_training_shards
+from ghostwatch.llm.vector_links import linked_vectors
 from ghostwatch.sources.tables import read_table
 
 # Shares of the mix; sources not named here split the rest by their size.
@@ -83,3 +84,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-copies that each document belongs to."""
     return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of near-equal embeddings within each label."""
+    return linked_vectors(read_table(spark, folder, "embeddings"))
