@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ghostwatch.operators.routes import out_of_scope
-from ghostwatch.operators.sizing import bounded_broadcast
 
 TRIP_FEED = "trip_updates"
 VEHICLE_FEED = "vehicle_positions"
@@ -20,7 +19,7 @@ GAP_SECONDS = 90
 
 
 def _listed(df: DataFrame, routes: DataFrame) -> DataFrame:
-    return df.join(bounded_broadcast(routes.select("route_id")), "route_id", "left_semi")
+    return df.join(routes.select("route_id"), "route_id", "left_semi")
 
 
 def _distinct_rows(df: DataFrame) -> DataFrame:
@@ -94,7 +93,7 @@ def unlisted_routes(stop_updates: DataFrame, vehicle_reports: DataFrame, routes:
         F.min("route_id").alias("trimmed_match")
     )
     found = per_route(stop_updates, TRIP_FEED).unionByName(per_route(vehicle_reports, VEHICLE_FEED))
-    return found.join(bounded_broadcast(near), norm(found["route_id"]) == near["_norm"], "left").select(
+    return found.join(near, norm(found["route_id"]) == near["_norm"], "left").select(
         "feed", "route_id", "rows", "trips", "first_seen", "last_seen", "trimmed_match"
     )
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ghostwatch.functions.columns import as_instant, instant_lit, utc_date
 from ghostwatch.operators.routes import in_scope
-from ghostwatch.operators.sizing import bounded_broadcast
 from ghostwatch.schemas import POSITION_COLUMNS, POSITION_KEY
 
 KEEP = dt.timedelta(hours=6)
@@ -74,7 +73,7 @@ def position_quality(reports: DataFrame, dimension: DataFrame) -> DataFrame:
     is a (vehicle_id, collected_at) pair with a non-null vehicle id and two or
     more distinct rows.
     """
-    dim = bounded_broadcast(dimension.select("route_id", "operator"))
+    dim = dimension.select("route_id", "operator")
     base = reports.join(dim, "route_id", "left").select(
         "operator",
         utc_date("collected_at").alias("poll_date"),

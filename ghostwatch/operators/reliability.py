@@ -24,7 +24,6 @@ from ghostwatch.functions.columns import (
     rush_period,
     utc_date,
 )
-from ghostwatch.operators.sizing import bounded_broadcast
 from ghostwatch.schemas import OBSERVATION_COLUMNS
 
 LATE_SECONDS = 300
@@ -317,7 +316,7 @@ def stop_delay_hotspots(obs: DataFrame, stops: DataFrame) -> DataFrame:
             F.max("reported_delay_seconds").alias("max_delay_s"),
         )
     )
-    listed = bounded_broadcast(stops.select("stop_id", "stop_name", "stop_lat", "stop_lon"))
+    listed = stops.select("stop_id", "stop_name", "stop_lat", "stop_lon")
     return per_stop.join(listed, "stop_id").select(
         "stop_id", "stop_name", "stop_lat", "stop_lon", "n", "routes", "avg_delay_min",
         "max_delay_s",
@@ -432,7 +431,7 @@ def ghost_vehicle_crosscheck(
         (F.col("collected_at") <= instant_lit(at)) & (F.col("collected_at") > instant_lit(at - lookback))
     ).select("trip_id", "collected_at", "feed_pos")
     later = (
-        recent.join(bounded_broadcast(g), "trip_id")
+        recent.join(g, "trip_id")
         .filter(F.col("collected_at") > F.col("last_seen"))
         .groupBy("trip_id")
         .agg(

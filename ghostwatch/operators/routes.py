@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ghostwatch.operators.sizing import bounded_broadcast
 
 UNKNOWN_OPERATOR = "Unknown"
 LEGACY = "legacy"
@@ -24,7 +23,7 @@ def route_dimension(routes: DataFrame, agencies: DataFrame) -> DataFrame:
     ag = agencies.select("agency_id", "operator")
     return (
         routes.select("route_id", "agency_id", "spine")
-        .join(bounded_broadcast(ag), "agency_id", "left")
+        .join(ag, "agency_id", "left")
         .select(
             "route_id",
             "agency_id",
@@ -55,7 +54,7 @@ def agency_by_prefix(routes: DataFrame, prefixes: DataFrame) -> DataFrame:
     """
     matched = (
         routes.filter(F.col("agency_id").isNull())
-        .join(bounded_broadcast(prefixes.withColumnRenamed("agency_id", "_agency")),
+        .join(prefixes.withColumnRenamed("agency_id", "_agency"),
               F.col("route_id").startswith(F.col("prefix")))
         .groupBy("route_id")
         .agg(F.max_by("_agency", F.length("prefix")).alias("_agency"))
@@ -73,9 +72,9 @@ def in_scope(df: DataFrame, dimension: DataFrame, columns=("operator", "spine"))
     no shuffle of the feed.
     """
     dim = dimension.select("route_id", *columns)
-    return df.join(bounded_broadcast(dim), "route_id", "inner")
+    return df.join(dim, "route_id", "inner")
 
 
 def out_of_scope(df: DataFrame, dimension: DataFrame) -> DataFrame:
     """Rows whose route_id is not exactly a listed route (null route ids included)."""
-    return df.join(bounded_broadcast(dimension.select("route_id")), "route_id", "left_anti")
+    return df.join(dimension.select("route_id"), "route_id", "left_anti")

@@ -13,7 +13,7 @@ from ghostwatch.sources.sinks import read_written, write_positions, write_table
 
 
 def _read_positions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return read_written(spark, path, VEHICLE_POSITIONS)
 
 
 def position_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +29,7 @@ def append_new_positions(spark: SparkSession, candidates: DataFrame, store: str)
     New rows are staged in this run's folder before the append, so the anti
     join never reads rows it is writing. Returns the appended rows.
     """
-    stored = spark.read.parquet(store).select(*POSITION_COLUMNS)
+    stored = _read_positions(spark, store)
     staging = run_dir(spark, "position_staging")
     write_table(P.insert_new_positions(candidates, stored), staging)
     staged = read_written(spark, staging, VEHICLE_POSITIONS)
@@ -48,17 +48,14 @@ def position_insert_new(spark: SparkSession, folder: str) -> DataFrame:
 def position_retention(spark: SparkSession, folder: str) -> DataFrame:
     """The last six hours of positions as of the retention instant.
 
-    The history is written partitioned by hour; the retained version is read
-    through a partition filter, so older hourly partitions are dropped
-    without being scanned, and written as the new table.
+    The span is cut before deduplication (both are by poll), so only its rows
+    are read, shuffled and written, in hourly partitions.
     """
     t = C.tables(spark, folder)
-    history = run_dir(spark, "vehicle_positions")
-    write_positions(C.positions(t), history)
-    kept = P.retain_positions(spark.read.parquet(history), C.RETENTION_AS_OF)
-    path = run_dir(spark, "vehicle_positions_retained")
-    write_positions(kept.select(*POSITION_COLUMNS), path)
-    return _read_positions(spark, path).select(*POSITION_COLUMNS)
+    recent = P.retain_positions(t.vehicle_reports, C.RETENTION_AS_OF)
+    path = run_dir(spark, "vehicle_positions")
+    write_positions(P.dedup_positions(P.enrich_vehicle_reports(recent, C.dimension(t))), path)
+    return _read_positions(spark, path)
 
 
 def position_quality_report(spark: SparkSession, folder: str) -> DataFrame:

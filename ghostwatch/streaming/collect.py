@@ -16,6 +16,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ghostwatch.operators.feeds import TRIP_FEED, VEHICLE_FEED
@@ -27,9 +28,9 @@ from ghostwatch.operators.observations import (
     stored_partials,
 )
 from ghostwatch.operators.positions import dedup_positions, enrich_vehicle_reports, insert_new_positions
-from ghostwatch.schemas import POSITION_COLUMNS
+from ghostwatch.schemas import POSITION_COLUMNS, VEHICLE_POSITIONS
 from ghostwatch.sources import snapshots as S
-from ghostwatch.sources.sinks import write_observations, write_positions, write_table
+from ghostwatch.sources.sinks import read_written, write_observations, write_positions, write_table
 from ghostwatch.streaming.common import batch_path, exists, start
 
 INGEST_COLUMNS = [
@@ -140,79 +141,26 @@ def start_observation_state(
 
 
 class PositionStore:
-    """An append-only position table fed by a stream, one row per key for ever.
+    """Positions from a stream, one row per vehicle and poll.
 
-    A key is appended once it is final: when the stream has seen polls more
-    than ``lateness`` after it. Until then it waits in ``pending`` with the
-    lowest feed_pos seen so far, so copies that arrive in later micro-batches
-    still pick the right winner. :meth:`flush` appends what is still pending
-    when the input ends.
+    Each micro-batch writes its own candidates, partitioned by date and hour,
+    to a folder of its own. The table takes the lowest ``feed_pos`` per key over
+    all of them, so copies may arrive at any time and a replay changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str, lateness_seconds: int = 600):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-        self.lateness = lateness_seconds
-
-    @property
-    def table_path(self) -> str:
-        return os.path.join(self.root, "vehicle_positions")
-
-    def _pending_path(self, batch_id: int) -> str:
-        return batch_path(os.path.join(self.root, "pending"), batch_id)
-
-    def _latest_pending(self, before: int) -> DataFrame | None:
-        root = os.path.join(self.root, "pending")
-        if not exists(self.spark, root):
-            return None
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(root)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        ids = sorted(
-            int(st.getPath().getName().split("=")[1])
-            for st in fs.listStatus(hpath)
-            if st.getPath().getName().startswith("batch_id=")
-        )
-        ids = [i for i in ids if i < before]
-        if not ids:
-            return None
-        return self.spark.read.parquet(self._pending_path(ids[-1]))
-
-    def _stored(self) -> DataFrame | None:
-        if not exists(self.spark, self.table_path):
-            return None
-        return self.spark.read.parquet(self.table_path).select(*POSITION_COLUMNS)
+        self.path = os.path.join(root, "candidates")
 
     def apply(self, enriched: DataFrame, batch_id: int) -> None:
-        candidates = enriched.select(*POSITION_COLUMNS, "feed_pos")
-        pending = self._latest_pending(batch_id)
-        if pending is not None:
-            candidates = candidates.unionByName(pending)
-        best = dedup_with_pos(candidates).checkpoint()
-        horizon = best.agg(F.max("collected_at")).first()[0]
-        if horizon is None:
-            write_table(best, self._pending_path(batch_id), mode="overwrite")
-            return
-        cutoff = F.lit(horizon) - F.expr(f"INTERVAL {self.lateness} SECONDS")
-        final = best.filter(F.col("collected_at") <= cutoff)
-        self._append(final)
-        write_table(best.filter(F.col("collected_at") > cutoff), self._pending_path(batch_id),
-                    mode="overwrite")
-
-    def _append(self, final: DataFrame) -> None:
-        rows = final.select(*POSITION_COLUMNS)
-        stored = self._stored()
-        if stored is not None:
-            rows = insert_new_positions(rows, stored)
-        write_positions(rows, self.table_path, mode="append")
-
-    def flush(self) -> None:
-        pending = self._latest_pending(1 << 62)
-        if pending is not None:
-            self._append(pending)
+        best = dedup_with_pos(enriched.select(*POSITION_COLUMNS, "feed_pos"))
+        write_positions(best, batch_path(self.path, batch_id), mode="overwrite")
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_path).select(*POSITION_COLUMNS)
+        schema = T.StructType([*VEHICLE_POSITIONS.fields, T.StructField("feed_pos", T.LongType())])
+        if not exists(self.spark, self.path):
+            return self.spark.createDataFrame([], VEHICLE_POSITIONS)
+        return dedup_with_pos(read_written(self.spark, self.path, schema)).select(*POSITION_COLUMNS)
 
 
 def dedup_with_pos(rows: DataFrame) -> DataFrame:
@@ -261,7 +209,7 @@ def start_collectors(
         observations.apply(enrich_stop_updates(S.good_rows(trips), dimension), batch_id)
         new = dedup_positions(enrich_vehicle_reports(S.good_rows(vehicles), dimension))
         if exists(spark, position_table):
-            stored = spark.read.parquet(position_table).select(*POSITION_COLUMNS)
+            stored = read_written(spark, position_table, VEHICLE_POSITIONS)
             new = insert_new_positions(new, stored)
         staged = new.checkpoint()
         write_positions(staged, position_table, mode="append")

@@ -1,14 +1,10 @@
 """Live reports over the stop-update and vehicle streams.
 
-* :class:`GhostSweeper` runs the half-hourly ghost sweep from a sighting
-  stream. Sightings are kept partitioned by service date; once the stream
-  has passed a sweep boundary by ``lateness``, the sweeps up to it run on
-  the sightings polled at or before each boundary (only that day's
-  partitions are read) and trips never flagged are appended.
-* :func:`trip_sessions` flags trips whose whole run falls silent, with
-  session windows on poll time.
-* :func:`start_operator_delay_windows` and :class:`FeedHealth` keep windowed
-  aggregates current, in update mode so the last window is never withheld.
+Rows may land late, repeatedly and in any order. Each report therefore keeps
+the facts it needs in a log partitioned by date and, for each micro-batch,
+recomputes only what the batch touched: windows, trips or service days. The
+latest recomputation replaces the earlier ones, so nothing waits for a
+watermark, nothing is dropped, and a replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
@@ -18,124 +14,143 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ghostwatch.functions.columns import as_instant, first_present, utc_date
 from ghostwatch.operators.feeds import TRIP_FEED, VEHICLE_FEED
 from ghostwatch.operators.ghosts import SWEEP_EVERY, backfill_ghosts, new_ghosts
 from ghostwatch.operators.routes import in_scope
-from ghostwatch.schemas import GHOST_COLUMNS
+from ghostwatch.schemas import GHOST_CANDIDATES, GHOST_COLUMNS
 from ghostwatch.sources.sinks import write_table
 from ghostwatch.streaming.common import batch_path, exists, start
 
 SILENCE_GAP = "15 minutes"
+DELAY_WINDOW = 900  # seconds
+HEALTH_WINDOW = 600
 
 
-def _read_batches(spark: SparkSession, root: str) -> DataFrame | None:
+SWEPT = T.StructType([T.StructField("service_date", T.DateType()), T.StructField("swept_to", T.TimestampType())])
+FLAGGED = T.StructType([*GHOST_CANDIDATES.fields, T.StructField("detected_at", T.TimestampType()),
+                        T.StructField("service_date", T.DateType())])
+
+
+def _read_batches(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """All micro-batches written under ``root``; with a schema, none yet is an empty table."""
+    if schema is not None:
+        schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     if not exists(spark, root):
-        return None
-    return spark.read.option("basePath", root).parquet(os.path.join(root, "batch_id=*"))
+        return None if schema is None else spark.createDataFrame([], schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(root)
+
+
+class TouchedResults:
+    """A grouped result kept current from a log of facts.
+
+    ``compute`` turns facts into results; both hold the ``key`` columns. A
+    batch recomputes the keys it holds from all their facts. If the facts of a
+    key all lie on one ``date_column``, only those dates are read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: list[str], date_column: str, compute,
+                 one_date: bool = True):
+        self.spark = spark
+        self.root = root
+        self.key = key
+        self.date_column = date_column
+        self.compute = compute
+        self.one_date = one_date
+
+    def apply(self, facts: DataFrame, batch_id: int) -> None:
+        log = os.path.join(self.root, "facts")
+        write_table(facts.distinct(), batch_path(log, batch_id), [self.date_column], mode="overwrite")
+        everything = _read_batches(self.spark, log, facts.schema)
+        new = everything.filter(F.col("batch_id") == batch_id)
+        if self.one_date:
+            dates = [r[0] for r in new.select(self.date_column).distinct().collect()]
+            everything = everything.filter(F.col(self.date_column).isin(dates))
+        touched = everything.drop("batch_id").join(new.select(*self.key).distinct(), self.key, "left_semi")
+        write_table(self.compute(touched), batch_path(os.path.join(self.root, "results"), batch_id), mode="overwrite")
+
+    def table(self, schema: T.StructType | None = None) -> DataFrame:
+        """The latest results of every key."""
+        found = _read_batches(self.spark, os.path.join(self.root, "results"), schema)
+        latest = F.max("batch_id").over(Window.partitionBy(*self.key))
+        return found.withColumn("latest", latest).filter("batch_id = latest").drop("latest", "batch_id")
 
 
 class GhostSweeper:
-    """Half-hourly sweeps driven by a sighting stream, appending new ghosts once.
+    """Half-hourly sweeps driven by a sighting stream; each trip is flagged once.
 
-    ``seed`` holds trip ids flagged before; together with every row appended
-    here it blocks new flags for the same trip id for ever.
+    A sweep reads the sightings of its own service day. Each micro-batch runs
+    the sweeps now due, and runs those of a day again if it brought rows of
+    that day, late ones included. Trips in ``seed`` are never flagged.
     """
 
     def __init__(self, spark: SparkSession, root: str, totals: DataFrame, start_at, end_at,
-                 seed: DataFrame | None = None, lateness_seconds: int = 0,
-                 every: dt.timedelta = SWEEP_EVERY):
+                 seed: DataFrame | None = None, every: dt.timedelta = SWEEP_EVERY):
         self.spark = spark
         self.root = root
         self.totals = totals
         self.start_at = as_instant(start_at)
         self.end_at = as_instant(end_at)
         self.seed = seed
-        self.lateness = dt.timedelta(seconds=lateness_seconds)
         self.every = every
 
     def _path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def _progress(self):
-        prog = _read_batches(self.spark, self._path("progress"))
-        if prog is None:
-            return None, None
-        row = prog.agg(F.max("max_seen").alias("m"), F.max("swept_to").alias("s")).first()
-        return row["m"], row["s"]
-
-    def ghosts(self) -> DataFrame | None:
-        found = _read_batches(self.spark, self._path("ghosts"))
-        return None if found is None else found.select(*GHOST_COLUMNS, "detected_at")
-
-    def _flagged(self) -> DataFrame | None:
-        found = self.ghosts()
-        ids = [d.select("trip_id") for d in (found, self.seed) if d is not None]
-        if not ids:
-            return None
-        out = ids[0]
-        for d in ids[1:]:
-            out = out.unionByName(d)
-        return out
-
     def _grid_floor(self, t: dt.datetime) -> dt.datetime:
         step = int(self.every.total_seconds())
-        secs = int(t.timestamp()) // step * step
-        return dt.datetime.fromtimestamp(secs, dt.timezone.utc)
+        return dt.datetime.fromtimestamp(int(t.timestamp()) // step * step, dt.timezone.utc)
 
     def apply(self, sightings: DataFrame, batch_id: int) -> None:
-        sightings = sightings.checkpoint()
-        write_table(sightings, batch_path(self._path("sightings"), batch_id), ["service_date"],
-                    mode="overwrite")
-        max_seen, swept_to = self._progress()
-        batch_max = sightings.agg(F.max("collected_at")).first()[0]
-        seen = [t for t in (max_seen, batch_max) if t is not None]
-        if not seen:
-            return
-        horizon = max(as_instant(t) for t in seen)
-        self._sweep(horizon - self.lateness, swept_to, batch_id)
-        self._record(batch_id, horizon, None)
-
-    def _sweep(self, upto: dt.datetime, swept_to, batch_id: int) -> None:
-        lo = self.start_at if swept_to is None else as_instant(swept_to) + self.every
-        hi = min(self._grid_floor(upto), self.end_at)
-        if hi < lo:
-            return
-        days = []
-        day = lo.date()
-        while day <= hi.date():
-            days.append(day)
+        write_table(sightings, batch_path(self._path("sightings"), batch_id), ["service_date"], mode="overwrite")
+        stored = _read_batches(self.spark, self._path("sightings"), sightings.schema)
+        new = stored.filter(F.col("batch_id") == batch_id)
+        days = {r[0] for r in new.select("service_date").distinct().collect()}
+        newest = new.agg(F.max("collected_at")).first()[0]
+        if newest is not None:
+            self._sweep(stored, days, as_instant(newest), batch_id)
+
+    def _sweep(self, stored: DataFrame, days: set, newest: dt.datetime, batch_id: int) -> None:
+        """Run the sweeps of the given days, and of those the stream has newly reached."""
+        done = _read_batches(self.spark, self._path("swept"), SWEPT)
+        before = done.filter(F.col("batch_id") != batch_id).agg(F.max("swept_to")).first()[0]
+        before = self.start_at if before is None else as_instant(before)
+        upto = min(self._grid_floor(max(newest, before)), self.end_at)
+        day = before.date()
+        while day <= upto.date():
+            days.add(day)
             day += dt.timedelta(days=1)
-        stored = _read_batches(self.spark, self._path("sightings"))
-        stored = stored.filter(F.col("service_date").isin(days)).drop("batch_id")
-        found = backfill_ghosts(stored, self.totals, lo, hi, self.every)
-        flagged = self._flagged()
-        if flagged is not None:
-            found = new_ghosts(found, flagged)
+        if upto < self.start_at:
+            return
+        days = [d for d in days if self.start_at.date() <= d <= upto.date()]
+        sightings = stored.filter(F.col("service_date").isin(days)).drop("batch_id")
+        found = backfill_ghosts(sightings, self.totals, self.start_at, upto, self.every, per_day=True)
         write_table(found, batch_path(self._path("ghosts"), batch_id), mode="overwrite")
-        self._record(batch_id, None, hi)
-
-    def _record(self, batch_id: int, max_seen, swept_to) -> None:
-        path = batch_path(self._path("progress"), batch_id)
-        old = _read_batches(self.spark, self._path("progress"))
-        prev_seen, prev_swept = None, None
-        if old is not None:
-            mine = old.filter(F.col("batch_id") == batch_id).agg(
-                F.max("max_seen").alias("m"), F.max("swept_to").alias("s")).first()
-            prev_seen, prev_swept = mine["m"], mine["s"]
-        row = [(max_seen or prev_seen, swept_to or prev_swept)]
-        df = self.spark.createDataFrame(row, "max_seen timestamp, swept_to timestamp")
-        write_table(df, path, mode="overwrite")
+        # Written last: until then the earlier sweeps of these days count.
+        marks = self.spark.createDataFrame([(d, upto) for d in days], SWEPT)
+        write_table(marks, batch_path(self._path("swept"), batch_id), mode="overwrite")
+
+    def ghosts(self) -> DataFrame:
+        """Every trip flagged so far, from its earliest sweep."""
+        last = _read_batches(self.spark, self._path("swept"), SWEPT).groupBy("service_date").agg(
+            F.max("batch_id").alias("batch_id")
+        )
+        found = _read_batches(self.spark, self._path("ghosts"), FLAGGED).join(last, ["service_date", "batch_id"])
+        row = F.struct(*[c for c in GHOST_COLUMNS if c != "trip_id"], "detected_at")
+        first = found.groupBy("trip_id").agg(F.min_by(row, "detected_at").alias("g")).select("trip_id", "g.*")
+        if self.seed is not None:
+            first = new_ghosts(first, self.seed)
+        return first.select(*GHOST_COLUMNS, "detected_at")
 
     def flush(self) -> None:
-        """Run the sweeps still due once the input has ended."""
-        max_seen, swept_to = self._progress()
-        if max_seen is None:
-            return
-        batch_id = 1 << 40
-        self._sweep(as_instant(max_seen), swept_to, batch_id)
+        """Run the sweeps still due, up to the end of the span, once the input has ended."""
+        stored = _read_batches(self.spark, self._path("sightings"))
+        if stored is not None:
+            self._sweep(stored, set(), self.end_at, 1 << 40)
 
 
 def start_ghost_sweeps(sightings: DataFrame, sweeper: GhostSweeper, checkpoint: str,
@@ -143,15 +158,10 @@ def start_ghost_sweeps(sightings: DataFrame, sweeper: GhostSweeper, checkpoint:
     return start(sightings, checkpoint, trigger, foreach_batch=lambda df, bid: sweeper.apply(df, bid))
 
 
-def trip_sessions(sightings: DataFrame, gap: str = SILENCE_GAP, lateness: str = "0 seconds") -> DataFrame:
-    """Sessions of poll instants per trip: consecutive polls at most ``gap`` apart.
-
-    Works on a stream (with the watermark) or a batch DataFrame. A session
-    is emitted once the watermark passes its end plus the gap.
-    """
+def trip_sessions(sightings: DataFrame, gap: str = SILENCE_GAP) -> DataFrame:
+    """Sessions of poll instants per trip: consecutive polls at most ``gap`` apart."""
     return (
-        sightings.withWatermark("collected_at", lateness)
-        .groupBy("trip_id", F.session_window("collected_at", gap).alias("s"))
+        sightings.groupBy("trip_id", F.session_window("collected_at", gap).alias("s"))
         .agg(
             F.min("collected_at").alias("session_start"),
             F.max("collected_at").alias("session_end"),
@@ -163,6 +173,22 @@ def trip_sessions(sightings: DataFrame, gap: str = SILENCE_GAP, lateness: str =
     )
 
 
+def trip_session_store(spark: SparkSession, root: str) -> TouchedResults:
+    """Sessions of every trip, recomputed for the trips of each micro-batch."""
+    return TouchedResults(spark, root, ["trip_id"], "poll_date", trip_sessions, one_date=False)
+
+
+def start_trip_sessions(sightings: DataFrame, totals: DataFrame, store: TouchedResults, checkpoint: str,
+                        trigger: str | None = None) -> StreamingQuery:
+    """Keep sessions current for the trips whose scheduled stops are known (no others can be flagged)."""
+    known = totals.filter(F.col("total_stops") > 0).select("trip_id")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        store.apply(batch.join(known, "trip_id", "left_semi").withColumn("poll_date", utc_date("collected_at")), batch_id)
+
+    return start(sightings, checkpoint, trigger, foreach_batch=run)
+
+
 def silent_trips(sessions: DataFrame, totals: DataFrame, last_poll, silence_minutes: int = 15,
                  threshold: float = 0.8, max_first_stop: int = 5) -> DataFrame:
     """Sessions that fell silent before ``last_poll - silence`` short of ``threshold`` completion."""
@@ -188,101 +214,57 @@ def operator_delay_sightings(stop_updates: DataFrame, dimension: DataFrame) -> D
     ).filter(F.col("delay").isNotNull())
 
 
-def operator_delay_windows(sightings: DataFrame, lateness: str = "10 minutes") -> DataFrame:
+def operator_delay_windows(sightings: DataFrame) -> DataFrame:
     """Mean delay per operator in 15-minute tumbling windows; exact repeats counted once."""
     return (
-        sightings.withWatermark("collected_at", lateness)
-        .dropDuplicates(["collected_at", "feed_pos"])
-        .groupBy("operator", F.window("collected_at", "15 minutes").alias("w"))
+        sightings.dropDuplicates(["collected_at", "feed_pos"])
+        .groupBy("operator", "window_start")
         .agg(F.count(F.lit(1)).alias("n"), (F.avg("delay") / 60.0).alias("avg_delay_min"))
-        .select("operator", F.col("w.start").alias("window_start"),
-                F.col("w.end").alias("window_end"), "n", "avg_delay_min")
+        .select("operator", "window_start",
+                (F.col("window_start") + F.expr(f"INTERVAL {DELAY_WINDOW} SECONDS")).alias("window_end"),
+                "n", "avg_delay_min")
     )
 
 
-class WindowResults:
-    """Latest value of each window from a stream in update mode, kept per micro-batch."""
-
-    def __init__(self, spark: SparkSession, root: str, key: list[str]):
-        self.spark = spark
-        self.root = root
-        self.key = key
+def _with_window(rows: DataFrame, seconds: int) -> DataFrame:
+    start_s = F.floor(F.unix_seconds("collected_at") / seconds) * seconds
+    return rows.withColumn("window_start", F.timestamp_seconds(start_s)).withColumn(
+        "window_date", utc_date("window_start"))
 
-    def apply(self, updates: DataFrame, batch_id: int) -> None:
-        write_table(updates, batch_path(self.root, batch_id), mode="overwrite")
 
-    def table(self) -> DataFrame:
-        found = _read_batches(self.spark, self.root)
-        latest = Window.partitionBy(*self.key).orderBy(F.desc("batch_id"))
-        return found.withColumn("_r", F.row_number().over(latest)).filter("_r = 1").drop(
-            "_r", "batch_id"
-        )
+def delay_window_store(spark: SparkSession, root: str) -> TouchedResults:
+    return TouchedResults(spark, root, ["operator", "window_start"], "window_date", operator_delay_windows)
 
 
-def start_operator_delay_windows(sightings: DataFrame, results: WindowResults, checkpoint: str,
-                                 trigger: str | None = None, lateness: str = "10 minutes"
-                                 ) -> StreamingQuery:
-    windows = operator_delay_windows(sightings, lateness)
-    return start(windows, checkpoint, trigger, output_mode="update",
-                 foreach_batch=lambda df, bid: results.apply(df, bid))
+def start_operator_delay_windows(sightings: DataFrame, store: TouchedResults, checkpoint: str,
+                                 trigger: str | None = None) -> StreamingQuery:
+    return start(_with_window(sightings, DELAY_WINDOW), checkpoint, trigger,
+                 foreach_batch=lambda df, bid: store.apply(df, bid))
 
 
-class FeedHealth:
-    """Polls, distinct rows and trips per feed and 10-minute window, late rows included.
+def feed_health(facts: DataFrame) -> DataFrame:
+    """Polls, distinct rows and trips per feed and 10-minute window."""
+    rows = facts.dropDuplicates(["feed", "collected_at", "feed_pos"])
+    return rows.groupBy("feed", "window_start").agg(
+        F.count_distinct("collected_at").alias("polls"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("trip_id").alias("trips"),
+    ).select("feed", "window_start",
+             (F.col("window_start") + F.expr(f"INTERVAL {HEALTH_WINDOW} SECONDS")).alias("window_end"),
+             "polls", "rows", "trips")
 
-    Each micro-batch adds its distinct (feed, window, poll, row, trip) facts
-    to a log partitioned by window date, then recomputes only the windows it
-    touched from that log; the latest recomputation of a window is its value.
-    """
 
-    WINDOW = 600
+def feed_health_store(spark: SparkSession, root: str) -> TouchedResults:
+    return TouchedResults(spark, root, ["feed", "window_start"], "window_date", feed_health)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.results = WindowResults(spark, os.path.join(root, "results"), ["feed", "window_start"])
-
-    @classmethod
-    def facts(cls, rows: DataFrame, feed: str) -> DataFrame:
-        start_s = F.floor(F.unix_seconds("collected_at") / cls.WINDOW) * cls.WINDOW
-        return rows.select(
-            F.lit(feed).alias("feed"),
-            F.timestamp_seconds(start_s).alias("window_start"),
-            "collected_at", "feed_pos", "trip_id",
-        ).withColumn("window_date", utc_date("window_start")).dropDuplicates(
-            ["feed", "collected_at", "feed_pos"]
-        )
 
-    def apply(self, facts: DataFrame, batch_id: int) -> None:
-        facts = facts.checkpoint()
-        log = os.path.join(self.root, "facts")
-        write_table(facts, batch_path(log, batch_id), ["window_date"], mode="overwrite")
-        touched = facts.select("feed", "window_start", "window_date").distinct()
-        dates = [r[0] for r in touched.select("window_date").distinct().collect()]
-        everything = _read_batches(self.spark, log).filter(F.col("window_date").isin(dates))
-        everything = everything.join(touched, ["feed", "window_start", "window_date"], "left_semi")
-        self.results.apply(self.aggregate(everything), batch_id)
-
-    @classmethod
-    def aggregate(cls, facts: DataFrame) -> DataFrame:
-        rows = facts.dropDuplicates(["feed", "collected_at", "feed_pos"])
-        return rows.groupBy("feed", "window_start").agg(
-            F.count_distinct("collected_at").alias("polls"),
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("trip_id").alias("trips"),
-        ).withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {cls.WINDOW} SECONDS"))
-
-    def table(self) -> DataFrame:
-        return self.results.table().select("feed", "window_start", "window_end", "polls", "rows",
-                                           "trips")
-
-
-def start_feed_health(stop_updates: DataFrame, vehicle_reports: DataFrame, health: FeedHealth,
+def start_feed_health(stop_updates: DataFrame, vehicle_reports: DataFrame, health: TouchedResults,
                       checkpoint: str, trigger: str | None = None) -> list[StreamingQuery]:
     """One stream per feed into the same health log."""
     queries = []
     for feed, rows in ((TRIP_FEED, stop_updates), (VEHICLE_FEED, vehicle_reports)):
-        queries.append(start(FeedHealth.facts(rows, feed), os.path.join(checkpoint, feed), trigger,
+        facts = _with_window(rows.select(F.lit(feed).alias("feed"), "collected_at", "feed_pos", "trip_id"), HEALTH_WINDOW)
+        queries.append(start(facts, os.path.join(checkpoint, feed), trigger,
                              foreach_batch=lambda df, bid, f=feed: health.apply(df, _feed_batch(f, bid))))
     return queries
 

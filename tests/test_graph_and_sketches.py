@@ -39,6 +39,12 @@ def test_components_match_union_find(spark):
     assert got == want
 
 
+def test_a_long_chain_with_random_names_is_one_component(spark):
+    names = random.Random(1).sample(range(10**6), 2000)
+    df = spark.createDataFrame(list(zip(names, names[1:])), "src long, dst long")
+    assert {r.component for r in connected_components(df).select("component").distinct().collect()} == {min(names)}
+
+
 def test_vehicle_blocks_cover_every_trip(spark, small):
     blocks = positions.vehicle_block_chains(spark, small)
     pos = C.positions(C.tables(spark, small)).filter("vehicle_id <> '' AND trip_id <> ''")

@@ -5,15 +5,18 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ghostwatch.operators.observations import enrich_stop_updates, observations_as_of
 from ghostwatch.operators.ghosts import detect_ghosts
 from ghostwatch.plans import common as C
+from ghostwatch.plans import streams
 from ghostwatch.schemas import OBSERVATION_COLUMNS, STOP_UPDATES
 from ghostwatch.sources.sinks import write_observations
 from ghostwatch.streaming import collect as SC
-from ghostwatch.streaming.common import drain, table_stream
+from ghostwatch.streaming import live as L
+from ghostwatch.streaming.common import drain, start, table_stream
 
 
 def test_observation_stream_survives_restart(spark, tiny):
@@ -36,6 +39,57 @@ def test_observation_stream_survives_restart(spark, tiny):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def _same(got, want):
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.fixture(scope="module")
+def landed(spark, tiny):
+    """Both feeds in four files each, the newest polls first, read one file per micro-batch."""
+    t, root = C.tables(spark, tiny), tempfile.mkdtemp(prefix="late-")
+    for name in ("stop_updates", "vehicle_reports"):
+        rows = getattr(t, name).withColumn("_part", F.unix_date(F.to_date("collected_at")) % 4)
+        for part in (2, 1, 0, 3):
+            rows.filter(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(
+                os.path.join(root, f"{name}.parquet"))
+    return root
+
+
+def _stream(spark, root, name, schema):
+    return table_stream(spark, root, name, schema, 1)
+
+
+def test_ghost_sweeps_take_late_files_and_replays(spark, tiny, landed, tmp_path):
+    t = C.tables(spark, tiny)
+    seed = t.flagged_ghosts.select("trip_id")
+    sweeper = L.GhostSweeper(spark, str(tmp_path), C.totals(t), C.SWEEP_START, C.SWEEP_END, seed=seed)
+    sightings = enrich_stop_updates(_stream(spark, landed, "stop_updates", STOP_UPDATES), C.dimension(t))
+    batches = []
+
+    def apply(df, batch_id):
+        batches.append(batch_id)
+        sweeper.apply(df, batch_id)
+        if batch_id == 2:
+            sweeper.apply(df, batch_id)  # as after a crash before the checkpoint was written
+
+    drain(start(sightings, str(tmp_path / "checkpoint"), None, foreach_batch=apply))
+    sweeper.flush()
+    assert len(batches) == 4
+    want = C.ghost_history(t).join(seed, "trip_id", "left_anti")
+    _same(sweeper.ghosts(), want.select(*sweeper.ghosts().columns))
+
+
+def test_trip_silence_and_delay_windows_take_late_files(spark, tiny, landed, monkeypatch):
+    pairs = ((streams.stream_trip_silence, "stop_updates"), (streams.stream_operator_delay_windows, "stop_updates"),
+             (streams.stream_position_dedup, "vehicle_reports"))
+    want = [job(spark, tiny) for job, _ in pairs]
+    monkeypatch.setattr(streams, "table_stream", lambda s, folder, name, schema: _stream(s, landed, name, schema))
+    for (job, _), expected in zip(pairs, want):
+        got = job(spark, tiny)
+        rounded = [F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in got.dtypes]
+        _same(got.select(*rounded), expected.select(*rounded))
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
