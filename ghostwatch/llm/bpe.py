@@ -26,7 +26,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # Where a space does not simply start the next word.
 ODD_SPACE = regex.compile(r"^ | $|[\s\x1c-\x1f] | [\s\x1c-\x1f]")
 SHIFT = 20
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 500_000
 CACHED_WORDS = 300_000
 
 
