@@ -15,6 +15,7 @@ less disk than keeping the tokens in between.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ghostwatch.llm.bpe import ODD_SPACE, blocks
+from ghostwatch.llm.bpe import blocks
 from ghostwatch.session import run_dir, ship_package
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -54,26 +55,35 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-class WordTokens:
-    """Token ids of texts as 16-bit integers; remembers words, up to a bound."""
+class OddSpace(Exception):
+    """A space that does not simply start the next word."""
+
+
+class WordTokens(dict):
+    """Token ids, as 16-bit integers, of words that follow a single space; each is encoded once."""
 
     def __init__(self, ranks: dict[bytes, int]):
         import tiktoken
 
         self.encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.known: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise OddSpace
+        tokens = self[word] = array("H", self.encode(" " + word)).tobytes()
+        return tokens
 
     def of(self, text: str) -> bytes:
-        if ODD_SPACE.search(text):
-            return np.array(self.encode(text), np.uint16).tobytes()
-        known = self.known
+        """The token ids of a whole text."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
         first, *rest = text.split(" ")
-        for word in set(rest).difference(known):
-            known[word] = np.array(self.encode(" " + word), np.uint16).tobytes()
-        tokens = np.array(self.encode(first), np.uint16).tobytes() + b"".join(map(known.__getitem__, rest))
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        return tokens
+        try:
+            if rest and (not first or first[-1].isspace()):
+                raise OddSpace
+            return array("H", self.encode(first)).tobytes() + b"".join(map(self.__getitem__, rest))
+        except OddSpace:
+            return array("H", self.encode(text)).tobytes()
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
