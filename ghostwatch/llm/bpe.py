@@ -27,7 +27,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 ODD_SPACE = regex.compile(r"^ | $|[\s\x1c-\x1f] | [\s\x1c-\x1f]")
 SHIFT = 20
 BLOCK_CHARS = 500_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 
 
 def byte_characters() -> list[str]:
