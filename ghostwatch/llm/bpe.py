@@ -175,11 +175,11 @@ class Encoder:
         return out
 
 
-def blocks(texts: list[str]) -> Iterator[list[str]]:
-    """Runs of texts of bounded total length; a longer text is a block of its own."""
+def blocks(texts: list[str], most: int = 10_000) -> Iterator[list[str]]:
+    """Runs of at most ``most`` texts of bounded total length; a longer text is a block of its own."""
     start = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > BLOCK_CHARS:
+        if i - start == most or size and size + len(text) > BLOCK_CHARS:
             yield texts[start:i]
             start, size = i, 0
         size += len(text)

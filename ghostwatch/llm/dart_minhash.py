@@ -31,6 +31,7 @@ from ghostwatch.session import ship_package, work_dir
 
 SHINGLE = 5
 COORDINATES = 128
+SIGNED_TOGETHER = 300  # texts; each takes about a thousand darts, even the shortest
 BAND = 4  # coordinates per band: at similarity 0.8 all 32 bands miss once in 20 million pairs
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -95,7 +96,7 @@ def sign(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, done = batch.column(0), 0
-            for block in blocks([t or "" for t in batch.column(1).to_pylist()]):
+            for block in blocks([t or "" for t in batch.column(1).to_pylist()], SIGNED_TOGETHER):
                 n = len(block)
                 units, doc = shingle_units(block)
                 seals = []
