@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ghostwatch.functions.columns import utc_date, zero_as_null
 from ghostwatch.operators.routes import out_of_scope
 
 TRIP_FEED = "trip_updates"
@@ -70,6 +71,29 @@ def outage_gaps(
     )
 
 
+def content_age(headers: DataFrame) -> DataFrame:
+    """How old each feed's content was when polled, and how often it had not been refreshed, per UTC day.
+
+    A header time of null or 0 is unset. A poll is unrefreshed if its header
+    time equals that of the feed's previous poll with a set one. The window
+    runs over one row per feed and poll, never over feed rows.
+    """
+    polls = headers.select("feed", "collected_at", zero_as_null("header_timestamp").alias("built")).distinct()
+    earlier = Window.partitionBy("feed").orderBy("collected_at").rowsBetween(Window.unboundedPreceding, -1)
+    age = F.unix_micros("collected_at") / 1e6 - F.col("built")
+    return (
+        polls.withColumn("before", F.last("built", ignorenulls=True).over(earlier))
+        .groupBy("feed", utc_date("collected_at").alias("poll_date"))
+        .agg(
+            F.count(F.lit(1)).alias("polls"),
+            F.count_if(F.col("built").isNull()).alias("unset_headers"),
+            F.avg(age).alias("avg_age_seconds"),
+            F.max(age).alias("max_age_seconds"),
+            F.count_if(F.col("built") == F.col("before")).alias("unrefreshed_polls"),
+        )
+    )
+
+
 def unlisted_routes(stop_updates: DataFrame, vehicle_reports: DataFrame, routes: DataFrame) -> DataFrame:
     """Route ids outside the route list, per feed, with volumes and a near match.
 

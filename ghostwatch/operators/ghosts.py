@@ -238,6 +238,68 @@ def sweep_states(
     )
 
 
+def sweep_candidates(
+    sightings: DataFrame,
+    totals: DataFrame,
+    start,
+    end,
+    every: dt.timedelta = SWEEP_EVERY,
+    threshold: float = THRESHOLD,
+    max_first_stop: int = MAX_FIRST_STOP,
+    silence: dt.timedelta = SILENCE,
+    lookback: dt.timedelta = LOOKBACK,
+) -> DataFrame:
+    """The trips and routes that each sweep from ``start`` to ``end`` finds vanished, flagged before or not."""
+    states = sweep_states(sightings, start, end, every, silence, lookback)
+    return (
+        states.join(_usable_totals(totals), "trip_id")
+        .groupBy("trip_id", "route_id", "total_stops", "sweep_at")
+        .agg(*_progress_aggs())
+        .filter(_qualifies(threshold, max_first_stop))
+    )
+
+
+def sweep_log(candidates: DataFrame, flagged: DataFrame, start, end, every: dt.timedelta = SWEEP_EVERY) -> DataFrame:
+    """One row per sweep: trips found, trips newly inserted, and trips flagged before.
+
+    ``candidates`` comes from :func:`sweep_candidates`; ``flagged`` holds the
+    trips flagged before the first sweep. Sweeps that found nothing are listed.
+    """
+    known = flagged.select("trip_id", F.lit(True).alias("known")).distinct()
+    trips = candidates.select("trip_id", "sweep_at").distinct().join(known, "trip_id", "left")
+    first = F.min("sweep_at").over(Window.partitionBy("trip_id"))
+    per_sweep = (
+        trips.withColumn("new", F.col("known").isNull() & (F.col("sweep_at") == first))
+        .groupBy("sweep_at").agg(F.count(F.lit(1)).alias("candidates"), F.count_if("new").alias("inserted"))
+    )
+    step = int(every.total_seconds())
+    first_s, last_s = (int(as_instant(t).timestamp()) for t in (start, end))
+    grid = candidates.sparkSession.range(first_s, last_s + 1, step).select(F.timestamp_seconds("id").alias("sweep_at"))
+    return grid.join(per_sweep, "sweep_at", "left").fillna(0, ["candidates", "inserted"]).withColumn(
+        "already_flagged", F.col("candidates") - F.col("inserted")
+    )
+
+
+def detection_lag(ghosts: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Minutes from the last sighting of each ghost to the sweep that flagged it.
+
+    ``last_seen`` covers the stops that had gone stale; ``trip_last_seen`` is
+    the last poll up to the sweep that showed the trip at any stop.
+    """
+    def minutes_since(column: str):
+        return (F.unix_micros("detected_at") - F.unix_micros(column)) / 60e6
+
+    return (
+        sightings.select("trip_id", "collected_at")
+        .join(ghosts.select("trip_id", "last_seen", "detected_at"), "trip_id")
+        .filter(F.col("collected_at") <= F.col("detected_at"))
+        .groupBy("trip_id", "last_seen", "detected_at")
+        .agg(F.max("collected_at").alias("trip_last_seen"))
+        .select("trip_id", "last_seen", "detected_at", minutes_since("last_seen").alias("lag_minutes"),
+                "trip_last_seen", minutes_since("trip_last_seen").alias("trip_lag_minutes"))
+    )
+
+
 def backfill_ghosts(
     sightings: DataFrame,
     totals: DataFrame,
@@ -256,13 +318,7 @@ def backfill_ghosts(
     before it. Each trip id (or trip id and sweep date, with ``per_day``)
     appears once, from its earliest qualifying sweep, as ``detected_at``.
     """
-    states = sweep_states(sightings, start, end, every, silence, lookback)
-    per_sweep = (
-        states.join(_usable_totals(totals), "trip_id")
-        .groupBy("trip_id", "route_id", "total_stops", "sweep_at")
-        .agg(*_progress_aggs())
-        .filter(_qualifies(threshold, max_first_stop))
-    )
+    per_sweep = sweep_candidates(sightings, totals, start, end, every, threshold, max_first_stop, silence, lookback)
     keys = ["trip_id"]
     if per_day:
         per_sweep = per_sweep.withColumn("service_date", utc_date("sweep_at"))

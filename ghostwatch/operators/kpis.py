@@ -48,6 +48,26 @@ def read_kpi_csv(spark, path: str) -> DataFrame:
     )
 
 
+def parse_kpi_files(files: DataFrame) -> DataFrame:
+    """The records of transcribed CSV files held whole in ``content``, with the fixed schema.
+
+    The first line that is not blank names the columns. Lines end in LF or
+    CRLF, and an empty field is null.
+    """
+    lines = F.filter(F.split("content", "\r?\n"), lambda line: F.trim(line) != "")
+    records = files.select(F.posexplode(lines).alias("at", "line")).filter(F.col("at") > 0)
+    parsed = F.from_csv("line", F.lit(KPI_REPORTS.simpleString()[len("struct<"):-1].replace(":", " ")), {"nullValue": ""})
+    return records.select(parsed.alias("r")).select("r.*")
+
+
+def match_forms(loaded: DataFrame, table: DataFrame) -> DataFrame:
+    """How often each distinct KPI record occurs in the loaded files and in the table form."""
+    both = loaded.withColumn("_file", F.lit(True)).unionByName(conform(table).withColumn("_file", F.lit(False)))
+    return both.groupBy(*KPI_REPORTS.fieldNames()).agg(
+        F.count_if("_file").alias("csv_rows"), F.count_if(~F.col("_file")).alias("table_rows")
+    )
+
+
 def conform(kpis: DataFrame) -> DataFrame:
     """Cast a KPI table to the fixed schema, in its column order."""
     return kpis.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in KPI_REPORTS.fields])

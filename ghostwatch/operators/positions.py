@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ghostwatch.functions.columns import as_instant, instant_lit, utc_date
@@ -141,3 +141,31 @@ def distinct_vehicles_approx(positions: DataFrame, rsd: float = 0.005) -> DataFr
             F.count(F.lit(1)).alias("positions"),
         )
     )
+
+
+def position_staleness(reports: DataFrame, routes: DataFrame) -> DataFrame:
+    """Polls per vehicle and UTC day at which its position had not changed, to spot frozen vehicles.
+
+    Only reports with a vehicle id and real coordinates on listed routes
+    count, the first in feed order for each poll.
+    """
+    usable = reports.filter(
+        (F.col("vehicle_id") != "") & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+        & ~((F.col("latitude") == 0) & (F.col("longitude") == 0))
+    ).join(routes.select("route_id"), "route_id", "left_semi")
+    day = ["vehicle_id", "poll_date"]
+    places = usable.groupBy("vehicle_id", utc_date("collected_at").alias("poll_date"), "collected_at").agg(
+        F.min_by(F.struct("latitude", "longitude"), "feed_pos").alias("place")
+    )
+    in_order = Window.partitionBy(*day).orderBy("collected_at")
+    moved = places.withColumn("moved", F.coalesce(F.col("place") != F.lag("place").over(in_order), F.lit(True)))
+    stops = moved.withColumn("stop", F.count_if("moved").over(in_order)).groupBy(*day, "stop").agg(
+        F.count(F.lit(1)).alias("n"),
+        ((F.unix_micros(F.max("collected_at")) - F.unix_micros(F.min("collected_at"))) / 60e6).alias("minutes"),
+    )
+    return stops.groupBy(*day).agg(
+        F.sum("n").alias("polls"),
+        F.sum(F.col("n") - 1).alias("unchanged_polls"),
+        (100.0 * F.sum(F.col("n") - 1) / F.sum("n")).alias("unchanged_pct"),
+        F.max("minutes").alias("longest_still_minutes"),
+    )

@@ -24,7 +24,7 @@ from ghostwatch.functions.columns import (
     rush_period,
     utc_date,
 )
-from ghostwatch.schemas import OBSERVATION_COLUMNS
+from ghostwatch.schemas import OBSERVATION_COLUMNS, OBSERVATION_KEY
 
 LATE_SECONDS = 300
 
@@ -446,3 +446,26 @@ def ghost_vehicle_crosscheck(
         "last_position_at",
         (F.coalesce("positions_after", F.lit(0)) > 0).alias("still_moving"),
     )
+
+
+def on_time_correction(sightings: DataFrame) -> DataFrame:
+    """Mean delays per operator as collected, and with a delay of 0 read as on time.
+
+    ``sightings`` also carry the raw ``arrival_delay`` and ``departure_delay``.
+    Both readings use the latest sighting of each observation.
+    """
+    order = F.struct("collected_at", "feed_pos")
+    latest = F.struct(
+        F.col("reported_delay_seconds").alias("collected"),
+        F.coalesce("arrival_delay", "departure_delay").alias("corrected"),
+    )
+    observed = sightings.groupBy(*OBSERVATION_KEY).agg(
+        F.min_by("operator", order).alias("operator"), F.max_by(latest, order).alias("delay")
+    )
+    return observed.groupBy("operator").agg(
+        F.count("delay.collected").alias("n"),
+        (F.avg("delay.collected") / 60).alias("avg_delay_min"),
+        F.count("delay.corrected").alias("corrected_n"),
+        (F.avg("delay.corrected") / 60).alias("corrected_avg_delay_min"),
+        F.count_if(F.col("delay.corrected") == 0).alias("on_time"),
+    )

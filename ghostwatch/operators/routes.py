@@ -20,48 +20,39 @@ def route_dimension(routes: DataFrame, agencies: DataFrame) -> DataFrame:
     The operator comes from the route's agency (exact match); routes whose
     agency is not listed get 'Unknown'. Several agencies may share one operator.
     """
-    ag = agencies.select("agency_id", "operator")
-    return (
-        routes.select("route_id", "agency_id", "spine")
-        .join(ag, "agency_id", "left")
-        .select(
-            "route_id",
-            "agency_id",
-            "spine",
-            F.coalesce(F.col("operator"), F.lit(UNKNOWN_OPERATOR)).alias("operator"),
-            (F.col("spine") == F.lit(LEGACY)).alias("is_legacy"),
-        )
+    return with_operator(routes.select("route_id", "agency_id", "spine"), agencies).select(
+        "route_id", "agency_id", "spine", "operator", (F.col("spine") == F.lit(LEGACY)).alias("is_legacy")
     )
 
 
-def merge_route_lists(*lists: DataFrame) -> DataFrame:
-    """Merge route lists ``(route_id, agency_id, spine)``; a later list wins a clash."""
-    tagged = [
-        df.select("route_id", "agency_id", "spine", F.lit(i).alias("_priority"))
-        for i, df in enumerate(lists)
-    ]
-    merged = tagged[0]
-    for df in tagged[1:]:
-        merged = merged.unionByName(df)
-    best = F.max_by(F.struct("agency_id", "spine"), "_priority")
-    return merged.groupBy("route_id").agg(best.alias("_v")).select("route_id", "_v.*")
+def with_operator(routes: DataFrame, agencies: DataFrame) -> DataFrame:
+    """Add the operator of each route's agency, 'Unknown' if the agency is not listed."""
+    return routes.join(agencies.select("agency_id", "operator"), "agency_id", "left").withColumn(
+        "operator", F.coalesce("operator", F.lit(UNKNOWN_OPERATOR))
+    )
 
 
-def agency_by_prefix(routes: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Give routes without an agency the agency whose id prefix their route id starts with.
+def merge_route_lists(corridors: DataFrame, legacy: DataFrame, prefixes: dict[str, str]) -> DataFrame:
+    """One row per route of the hand-kept lists: ``route_id, spine, agency_id, lists``.
 
-    ``prefixes`` holds ``(prefix, agency_id)``; the longest matching prefix wins.
+    ``corridors`` holds ``(route_id, spine)``; ``legacy`` holds ``(route_id,
+    agency_id)``, one list per agency. A legacy entry decides alone (that of
+    the highest agency id, if there are several). A route on the corridor list
+    only gets the agency whose longest prefix in ``prefixes`` starts its id.
+    ``lists`` counts the lists that name the route.
     """
-    matched = (
-        routes.filter(F.col("agency_id").isNull())
-        .join(prefixes.withColumnRenamed("agency_id", "_agency"),
-              F.col("route_id").startswith(F.col("prefix")))
-        .groupBy("route_id")
-        .agg(F.max_by("_agency", F.length("prefix")).alias("_agency"))
+    entries = corridors.select("route_id", "spine", F.lit(None).cast("string").alias("agency_id")).unionByName(
+        legacy.select("route_id", F.lit(LEGACY).alias("spine"), "agency_id")
+    ).distinct()
+    by_prefix = F.coalesce(F.lit(None).cast("string"), *[
+        F.when(F.col("route_id").startswith(p), F.lit(prefixes[p])) for p in sorted(prefixes, key=len, reverse=True)
+    ])
+    merged = entries.groupBy("route_id").agg(
+        F.max(F.struct((F.col("agency_id").isNotNull()).alias("legacy"), "agency_id", "spine")).alias("e"),
+        F.count(F.lit(1)).alias("lists"),
     )
-    return (
-        routes.join(matched, "route_id", "left")
-        .select("route_id", F.coalesce("agency_id", "_agency").alias("agency_id"), "spine")
+    return merged.select(
+        "route_id", "e.spine", F.when(F.col("e.legacy"), F.col("e.agency_id")).otherwise(by_prefix).alias("agency_id"), "lists"
     )
 
 

@@ -138,3 +138,42 @@ SELECT first_path, copies,
                                 '%Y%m%dT%H%M%S.%f')) AS collected_at
 FROM g
 """
+
+FEED_STALENESS_REPORT_SQL = f"""WITH polls AS (
+  SELECT DISTINCT feed, collected_at, nullif(header_timestamp, 0) AS built FROM poll_headers
+),
+dated AS (SELECT *, {_UTC_DATE.format(c="collected_at")} AS poll_date, epoch(collected_at) - built AS age FROM polls),
+refreshed AS (
+  SELECT feed, collected_at, built = lag(built) OVER (PARTITION BY feed ORDER BY collected_at) AS same
+  FROM polls WHERE built IS NOT NULL
+)
+SELECT d.feed, d.poll_date, count(*) AS polls, count(*) - count(d.built) AS unset_headers,
+  avg(d.age) AS avg_age_seconds, max(d.age) AS max_age_seconds, count(*) FILTER (r.same) AS unrefreshed_polls
+FROM dated d LEFT JOIN refreshed r ON r.feed = d.feed AND r.collected_at = d.collected_at
+GROUP BY d.feed, d.poll_date
+"""
+
+POSITION_STALENESS_REPORT_SQL = f"""WITH usable AS (
+  SELECT v.*, {_UTC_DATE.format(c="v.collected_at")} AS poll_date,
+         row_number() OVER (PARTITION BY vehicle_id, collected_at ORDER BY feed_pos) AS rn
+  FROM vehicle_tracks v
+  WHERE route_id IN (SELECT route_id FROM bus_routes) AND vehicle_id <> ''
+    AND latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)
+),
+steps AS (
+  SELECT vehicle_id, poll_date, collected_at,
+         coalesce(latitude = lag(latitude) OVER w AND longitude = lag(longitude) OVER w, FALSE) AS same
+  FROM usable WHERE rn = 1 WINDOW w AS (PARTITION BY vehicle_id, poll_date ORDER BY collected_at)
+),
+stays AS (
+  SELECT *, sum(CASE WHEN same THEN 0 ELSE 1 END) OVER (PARTITION BY vehicle_id, poll_date ORDER BY collected_at) AS stay
+  FROM steps
+),
+lengths AS (
+  SELECT *, epoch_us(collected_at) - min(epoch_us(collected_at)) OVER (PARTITION BY vehicle_id, poll_date, stay) AS still
+  FROM stays
+)
+SELECT vehicle_id, poll_date, count(*) AS polls, count(*) FILTER (same) AS unchanged_polls,
+  100.0 * count(*) FILTER (same) / count(*) AS unchanged_pct, max(still) / 60e6 AS longest_still_minutes
+FROM lengths GROUP BY vehicle_id, poll_date
+"""

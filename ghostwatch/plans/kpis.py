@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ghostwatch.operators import kpis as K
 from ghostwatch.plans import common as C
@@ -58,3 +59,18 @@ def kpi_by_spine(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_report_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Report labels parsed into dates and quarters."""
     return K.kpi_report_periods(C.tables(spark, folder).kpi_reports)
+
+
+def kpi_csv_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the transcribed CSV files, publish them and match them with the table form.
+
+    Writes ``loaded`` (the records) and ``agreement`` (one row: whether both
+    forms hold the same records equally often).
+    """
+    t, out = C.tables(spark, folder), run_dir(spark, "kpi_csv")
+    path = os.path.join(out, "loaded")
+    write_table(K.parse_kpi_files(t.kpi_csv_files), path)
+    matched = K.match_forms(spark.read.parquet(path), t.kpi_reports)
+    differing = F.count_if(F.col("csv_rows") != F.col("table_rows"))
+    write_table(matched.agg((differing == 0).alias("forms_agree")), os.path.join(out, "agreement"))
+    return matched

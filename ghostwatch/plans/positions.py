@@ -77,3 +77,9 @@ def distinct_vehicles_approx(spark: SparkSession, folder: str) -> DataFrame:
 def vehicle_block_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Trips grouped into vehicle blocks per day (connected components)."""
     return vehicle_blocks(C.positions(C.tables(spark, folder)))
+
+
+def position_staleness_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles that kept reporting from one place, per day."""
+    t = C.tables(spark, folder)
+    return P.position_staleness(t.vehicle_tracks, t.bus_routes)

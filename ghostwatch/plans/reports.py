@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ghostwatch.operators import kpis as K
 from ghostwatch.operators import reliability as R
-from ghostwatch.operators.observations import observations_as_of
 from ghostwatch.operators.ghosts import detect_ghosts
+from ghostwatch.operators.observations import enrich_stop_updates, observations_as_of
+from ghostwatch.operators.risk import run_features, score_runs
+from ghostwatch.operators.silence import cancellation_check, silent_trips, trip_sessions, vanished_waits
 from ghostwatch.plans import common as C
+from ghostwatch.schemas import TRIP_OBSERVATIONS
+from ghostwatch.session import run_dir
+from ghostwatch.sources.sinks import read_written, write_observations, write_table
 
 STUDY_START = dt.date(2026, 3, 2)
 STUDY_END = dt.date(2026, 3, 6)
@@ -141,12 +150,73 @@ SCORE_ON = dt.date(2026, 3, 9)
 
 def ghost_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Ghost risk of each run of the scoring day, learnt from earlier days only; written once."""
-    from ghostwatch.operators.risk import run_features, score_runs
-    from ghostwatch.session import run_dir
-    from ghostwatch.sources.sinks import write_table
-
-    t = C.tables(spark, folder)
+    t, path = C.tables(spark, folder), run_dir(spark, "ghost_risk")
     runs = run_features(C.observations(t), C.totals(t)).checkpoint()
-    path = run_dir(spark, "ghost_risk")
     write_table(score_runs(runs, TRAIN_FROM, TRAIN_TO, SCORE_ON), path)
     return spark.read.parquet(path)
+
+
+def on_time_stop_correction(spark: SparkSession, folder: str) -> DataFrame:
+    """How much mean delays change once on-time stops count."""
+    t = C.tables(spark, folder)
+    sightings = enrich_stop_updates(t.stop_updates, C.dimension(t), keep=("arrival_delay", "departure_delay"))
+    return R.on_time_correction(sightings)
+
+
+def reliability_report_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the reliability and KPI results as tables for a BI tool; one row per table with its path and size.
+
+    Observations and ghosts are built once, published with the rest, and every report reads them.
+    """
+    t, out = C.tables(spark, folder), run_dir(spark, "report")
+    stored = {name: os.path.join(out, name) for name in ("trip_observations", "ghosts")}
+    write_observations(C.observations(t), stored["trip_observations"])
+    write_table(C.ghost_history(t), stored["ghosts"])
+    seen = read_written(spark, stored["trip_observations"], TRIP_OBSERVATIONS)
+    ghosts, routes = spark.read.parquet(stored["ghosts"]), C.dimension(t)
+    rush = R.rush_hour_delay(seen)
+    reports = {
+        "rush_hour_delay": rush,
+        "operator_delay_gap": R.operator_delay_gap(rush, C.SUBJECT_OPERATOR, C.BASE_OPERATOR),
+        "delay_significance": R.delay_significance(seen, C.SUBJECT_OPERATOR, C.BASE_OPERATOR),
+        "ghost_completion": R.ghost_completion(ghosts),
+        "ghosts_per_route": R.ghosts_per_route(ghosts, routes),
+        "legacy_ghost_ratio": R.legacy_ghost_ratio(ghosts, routes, C.SUBJECT_OPERATOR, C.BASE_OPERATOR),
+        "ghost_share_of_trips": R.ghost_share_of_trips(ghosts, seen),
+        "coverage_summary": R.coverage_summary(seen),
+        "kpi_pct_change": K.kpi_pct_change(t.kpi_reports),
+        "kpi_target_attainment": K.kpi_target_attainment(t.kpi_reports),
+        "kpi_reform_vs_control": K.kpi_reform_vs_control(t.kpi_reports),
+        "kpi_deterioration": K.kpi_deterioration(t.kpi_reports),
+        "kpi_by_spine": K.kpi_by_spine(t.kpi_reports),
+    }
+    for name, report in reports.items():
+        stored[name] = os.path.join(out, name)
+        write_table(report.coalesce(1), stored[name])
+    sizes = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("report"), "rows", F.lit(path).alias("path"))
+        for name, path in stored.items()
+    ]
+    return reduce(DataFrame.unionByName, sizes)
+
+
+def _sessions(t) -> DataFrame:
+    return trip_sessions(C.sightings(t), highest=("direction_id",))
+
+
+def _silent(t, sessions: DataFrame) -> DataFrame:
+    return silent_trips(sessions, C.totals(t), t.stop_updates.agg(F.max("collected_at")).first()[0])
+
+
+def ghost_cancellation_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether and when the feed declared each silent trip cancelled."""
+    t = C.tables(spark, folder)
+    return cancellation_check(_silent(t, _sessions(t)), t.trip_notices)
+
+
+def vanished_bus_wait(spark: SparkSession, folder: str) -> DataFrame:
+    """How long passengers waited where one or several buses in a row vanished."""
+    t = C.tables(spark, folder)
+    sessions = _sessions(t)
+    return vanished_waits(sessions, _silent(t, sessions))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ghostwatch.plans.streams_sql import STREAM_TRIP_SILENCE_SQL
 from ghostwatch.plans.trips_sql import (
     GHOST_BACKFILL_PER_DAY_SQL,
     GHOST_BACKFILL_SQL,
@@ -241,3 +242,12 @@ SELECT g.trip_id, g.last_seen, later.positions_after, later.last_position_at,
        later.positions_after > 0 AS still_moving
 FROM g JOIN later ON later.trip_id = g.trip_id
 """
+
+GHOST_CANCELLATION_CHECK_SQL = f"""
+WITH silent AS ({STREAM_TRIP_SILENCE_SQL})
+SELECT s.trip_id, s.session_start, s.session_end, s.route_id, count(n.trip_id) > 0 AS cancelled,
+  min(n.collected_at) AS cancelled_at, (epoch_us(min(n.collected_at)) - epoch_us(s.session_end)) / 60e6 AS notice_minutes
+FROM silent s LEFT JOIN trip_notices n ON n.trip_id = s.trip_id AND n.schedule_relationship = 3
+  AND n.collected_at >= s.session_start AND n.collected_at < s.session_end + INTERVAL 3 HOUR
+GROUP BY s.trip_id, s.session_start, s.session_end, s.route_id
+"""

@@ -114,3 +114,16 @@ def ghost_backfill_per_day(spark: SparkSession, folder: str) -> DataFrame:
 def ghost_count(df: DataFrame) -> int:
     """Rows inserted by a sweep, for the run log."""
     return df.agg(F.count(F.lit(1))).first()[0]
+
+
+def ghost_sweep_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of the half-hourly sweeps: trips found, inserted and flagged before."""
+    t = C.tables(spark, folder)
+    found = G.sweep_candidates(C.sightings(t), C.totals(t), C.SWEEP_START, C.SWEEP_END)
+    return G.sweep_log(found, t.flagged_ghosts, C.SWEEP_START, C.SWEEP_END)
+
+
+def ghost_detection_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes between the last sighting of each ghost and the sweep that flagged it."""
+    t = C.tables(spark, folder)
+    return G.detection_lag(C.ghost_history(t), C.sightings(t))

@@ -235,3 +235,12 @@ SELECT trip_id, stop_id, stop_sequence, service_date,
   min(ft) AS first_seen_at, max(lt) AS last_seen_at
 FROM ranked GROUP BY trip_id, stop_id, stop_sequence, service_date
 """
+
+GHOST_DETECTION_LAG_SQL = f"""
+WITH ghosts AS ({GHOST_BACKFILL_SQL})
+SELECT g.trip_id, g.last_seen, g.detected_at, (epoch_us(g.detected_at) - epoch_us(g.last_seen)) / 60e6 AS lag_minutes,
+  max(u.collected_at) AS trip_last_seen, (epoch_us(g.detected_at) - epoch_us(max(u.collected_at))) / 60e6 AS trip_lag_minutes
+FROM ghosts g JOIN stop_updates u ON coalesce(u.trip_id, '') = g.trip_id AND u.collected_at <= g.detected_at
+WHERE u.route_id IN (SELECT route_id FROM bus_routes)
+GROUP BY g.trip_id, g.last_seen, g.detected_at
+"""

@@ -21,11 +21,11 @@ from ghostwatch.functions.columns import as_instant, first_present, utc_date
 from ghostwatch.operators.feeds import TRIP_FEED, VEHICLE_FEED
 from ghostwatch.operators.ghosts import SWEEP_EVERY, backfill_ghosts, new_ghosts
 from ghostwatch.operators.routes import in_scope
+from ghostwatch.operators.silence import trip_sessions
 from ghostwatch.schemas import GHOST_CANDIDATES, GHOST_COLUMNS
 from ghostwatch.sources.sinks import write_table
 from ghostwatch.streaming.common import batch_path, exists, start
 
-SILENCE_GAP = "15 minutes"
 DELAY_WINDOW = 900  # seconds
 HEALTH_WINDOW = 600
 
@@ -158,21 +158,6 @@ def start_ghost_sweeps(sightings: DataFrame, sweeper: GhostSweeper, checkpoint:
     return start(sightings, checkpoint, trigger, foreach_batch=lambda df, bid: sweeper.apply(df, bid))
 
 
-def trip_sessions(sightings: DataFrame, gap: str = SILENCE_GAP) -> DataFrame:
-    """Sessions of poll instants per trip: consecutive polls at most ``gap`` apart."""
-    return (
-        sightings.groupBy("trip_id", F.session_window("collected_at", gap).alias("s"))
-        .agg(
-            F.min("collected_at").alias("session_start"),
-            F.max("collected_at").alias("session_end"),
-            F.min("route_id").alias("route_id"),
-            F.min("stop_sequence").alias("min_stop_sequence"),
-            F.max("stop_sequence").alias("max_stop_sequence"),
-        )
-        .drop("s")
-    )
-
-
 def trip_session_store(spark: SparkSession, root: str) -> TouchedResults:
     """Sessions of every trip, recomputed for the trips of each micro-batch."""
     return TouchedResults(spark, root, ["trip_id"], "poll_date", trip_sessions, one_date=False)
@@ -189,23 +174,6 @@ def start_trip_sessions(sightings: DataFrame, totals: DataFrame, store: TouchedR
     return start(sightings, checkpoint, trigger, foreach_batch=run)
 
 
-def silent_trips(sessions: DataFrame, totals: DataFrame, last_poll, silence_minutes: int = 15,
-                 threshold: float = 0.8, max_first_stop: int = 5) -> DataFrame:
-    """Sessions that fell silent before ``last_poll - silence`` short of ``threshold`` completion."""
-    t = totals.filter(F.col("total_stops").isNotNull() & (F.col("total_stops") > 0))
-    completion = F.col("max_stop_sequence").cast("double") / F.col("total_stops").cast("double")
-    return (
-        sessions.join(t.select("trip_id", "total_stops"), "trip_id")
-        .filter(F.lit(last_poll).cast("timestamp")
-                > F.col("session_end") + F.expr(f"INTERVAL {silence_minutes} MINUTES"))
-        .withColumn("completion", completion)
-        .filter((F.col("completion") < threshold) & (F.col("min_stop_sequence") <= max_first_stop))
-        .select("trip_id", "session_start", "session_end", "route_id", "min_stop_sequence",
-                "max_stop_sequence", F.col("total_stops").cast("int").alias("total_stops"),
-                "completion")
-    )
-
-
 def operator_delay_sightings(stop_updates: DataFrame, dimension: DataFrame) -> DataFrame:
     """In-scope sightings with a delay (arrival unless missing or 0, else departure)."""
     return in_scope(stop_updates, dimension, ("operator",)).select(

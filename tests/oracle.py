@@ -12,7 +12,7 @@ import pandas as pd
 TABLES = [
     "stop_updates", "vehicle_reports", "feed_snapshots", "bus_routes", "bus_agencies",
     "bus_stops", "trip_stop_counts", "timetable_stops", "kpi_reports", "observation_state",
-    "flagged_ghosts", "stored_positions",
+    "flagged_ghosts", "stored_positions", "poll_headers", "trip_notices", "vehicle_tracks",
 ]
 
 
