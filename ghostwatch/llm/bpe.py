@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 ODD_SPACE = regex.compile(r"^ | $|[\s\x1c-\x1f] | [\s\x1c-\x1f]")
 SHIFT = 20
 BLOCK_CHARS = 500_000
+CACHED_PIECES = 400_000
 CACHED_WORDS = 100_000
 
 
@@ -58,7 +61,7 @@ def read_tables(path: str) -> dict:
 
 
 class Encoder:
-    """Encodes blocks of texts; remembers the words it has met, up to a bound."""
+    """Encodes blocks of texts; remembers words and their pieces, up to a bound."""
 
     def __init__(self, tables: dict):
         self.merges = tables["merges"]
@@ -146,9 +149,6 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text as little-endian 32-bit integers."""
-        if len(self.pieces) > CACHED_WORDS:
-            for known in (self.pieces, self.plain, self.spaced):
-                known.clear()
         cut = [list(self.sections(t)) for t in texts]
         plain, spaced = set(), set()
         for parts in cut:
@@ -158,6 +158,12 @@ class Encoder:
                     spaced.update(words[1:])
                 elif single is False:
                     plain.update(words)
+        # Pieces take long to merge; words are soon put together from them again.
+        if len(self.pieces) > CACHED_PIECES:
+            self.pieces = {}
+        if len(self.plain) + len(self.spaced) > CACHED_WORDS:
+            self.plain = {w: self.plain[w] for w in plain.intersection(self.plain)}
+            self.spaced = {w: self.spaced[w] for w in spaced.intersection(self.spaced)}
         self.learn(self.plain, plain.difference(self.plain), "")
         self.learn(self.spaced, spaced.difference(self.spaced), " ")
         out = []
@@ -175,6 +181,12 @@ class Encoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tables: Broadcast) -> Encoder:
+    """One encoder per worker process, so that a task starts with the words of earlier ones."""
+    return Encoder(tables.value)
+
+
 def blocks(texts: list[str], most: int = 10_000) -> Iterator[list[str]]:
     """Runs of at most ``most`` texts of bounded total length; a longer text is a block of its own."""
     start = size = 0
@@ -197,7 +209,7 @@ def encode_text(spark: SparkSession, text: Column | str, tokenizer: str) -> Colu
     tables = spark.sparkContext.broadcast(read_tables(tokenizer))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(tables.value)
+        encoder = shared_encoder(tables)
         for batch in batches:
             texts = [t or "" for t in batch.to_pylist()]
             ids = [x for block in blocks(texts) for x in encoder.encode(block)]
