@@ -11,13 +11,11 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +27,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 ODD_SPACE = regex.compile(r"^ | $|[\s\x1c-\x1f] | [\s\x1c-\x1f]")
 SHIFT = 20
 BLOCK_CHARS = 500_000
-CACHED_PIECES = 400_000
-CACHED_WORDS = 100_000
+CACHED_PIECES = 250_000
+CACHED_WORDS = 60_000
 
 
 def byte_characters() -> list[str]:
@@ -181,12 +179,6 @@ class Encoder:
         return out
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(tables: Broadcast) -> Encoder:
-    """One encoder per worker process, so that a task starts with the words of earlier ones."""
-    return Encoder(tables.value)
-
-
 def blocks(texts: list[str], most: int = 10_000) -> Iterator[list[str]]:
     """Runs of at most ``most`` texts of bounded total length; a longer text is a block of its own."""
     start = size = 0
@@ -206,10 +198,12 @@ def encode_text(spark: SparkSession, text: Column | str, tokenizer: str) -> Colu
     or empty text gives an empty array. Texts of any length are encoded whole.
     """
     ship_package(spark)
-    tables = spark.sparkContext.broadcast(read_tables(tokenizer))
+    tables = read_tables(tokenizer)
+    del tables["spelled"]  # needed for decoding only
+    sent = spark.sparkContext.broadcast(tables)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = shared_encoder(tables)
+        encoder = Encoder(sent.value)
         for batch in batches:
             texts = [t or "" for t in batch.to_pylist()]
             ids = [x for block in blocks(texts) for x in encoder.encode(block)]
@@ -227,10 +221,10 @@ def decode_ids(spark: SparkSession, ids: Column | str, tokenizer: str) -> Column
     replacement characters, and a null array gives an empty text.
     """
     ship_package(spark)
-    tables = spark.sparkContext.broadcast(read_tables(tokenizer))
+    sent = spark.sparkContext.broadcast(read_tables(tokenizer)["spelled"])
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spelled = tables.value["spelled"]
+        spelled = sent.value
         known = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
         for batch in batches:
             texts = []
