@@ -10,8 +10,11 @@ about as many darts as the signature has coordinates, however long it is.
 Bands of coordinates bring similar documents together. In each shared band a
 document is compared with leaders only, never with all others: first with one
 leader that the whole group agrees on, then, where groups are still apart, with
-leaders that differ from band to band. Similarities are computed from the full
-shingles, and linked documents are joined into classes.
+leaders that differ from band to band. Two similar documents that no leader
+resembles are still apart then. Wherever a band's group is not one class yet,
+its documents also meet through their rarest shingles, of which any two similar
+documents share one. Similarities are computed from the full shingles, and
+linked documents are joined into classes.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ SHINGLE = 5
 COORDINATES = 128
 SIGNED_TOGETHER = 300  # texts; each takes about a thousand darts, even the shortest
 BAND = 4  # coordinates per band: at similarity 0.8 all 32 bands miss once in 20 million pairs
+COMMON_UNITS = 2**20  # the most frequent shingles, which are put in order; no result depends on how many
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -152,6 +156,68 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return pairs.join(left, "dst").join(right, "src").select("src", "dst", "a", "b").mapInArrow(run, "src long, dst long")
 
 
+def _common_units(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The units found in most documents, ascending, and in how many each is: at most ``COMMON_UNITS``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for units in batch.column(0):
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(units.as_buffer(), np.int32))], names=["unit"])
+
+    counts = sets.select("units").mapInArrow(run, "unit int").groupBy("unit").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.filter("n > 1").checkpoint()
+    least, held = 2**62, 0
+    for n, units in sorted(map(tuple, counts.groupBy("n").count().collect()), reverse=True):
+        held += units
+        if held > COMMON_UNITS:
+            break
+        least = n
+    top = counts.filter(F.col("n") >= least).toPandas()
+    units = top.unit.to_numpy(np.int32).view(np.uint32)
+    order = np.argsort(units)
+    return units[order], top.n.to_numpy(np.int64)[order]
+
+
+def _sharing_rare_units(sets: DataFrame, threshold: float) -> DataFrame:
+    """All pairs ``src, dst`` of different groups that can reach the threshold, from ``id, group, units``.
+
+    The units of every document are put in one common order, rare ones first.
+    The first unit that two documents share bounds how many they can share in
+    all: no more than either has left from there. So only the beginning of each
+    document is looked up, and what a large family has in common lies behind it.
+    """
+    spark = sets.sparkSession
+    common = spark.sparkContext.broadcast(_common_units(sets))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, frequency = common.value
+        for batch in batches:
+            for id_, group, units in zip(*batch.columns):
+                units = np.frombuffer(units.as_buffer(), np.uint32)
+                n = np.zeros(len(units), np.int64)
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, units), len(known) - 1)
+                    n = np.where(known[at] == units, frequency[at], 0)
+                looked_up = len(units) - math.ceil(threshold * len(units) - 1e-6) + 1
+                first = units[np.lexsort((units, n))[:looked_up]]
+                size = len(first)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(first.view(np.int32)), pa.array(np.full(size, id_.as_py())), pa.array(np.full(size, group.as_py())),
+                     pa.array(np.full(size, len(units), np.int32)), pa.array(len(units) - np.arange(size, dtype=np.int32))],
+                    names=["unit", "id", "group", "size", "left"],
+                )
+
+    rows = sets.select("id", "group", "units").mapInArrow(run, "unit int, id long, group long, size int, left int").checkpoint()
+    # Two documents of n units or more share 2t / (1 + t) of n at least, so the smaller one is looked up by fewer.
+    share = threshold / (1 + threshold)
+    small = rows.filter(F.col("left") >= 2 * share * F.col("size") - 1e-6).alias("a")
+    a, b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
+    able = F.least(a("left"), b("left")) >= share * (a("size") + b("size")) - 1e-6
+    ordered = (a("size") < b("size")) | ((a("size") == b("size")) & (a("id") < b("id")))
+    met = small.join(rows.alias("b"), (a("unit") == b("unit")) & (a("group") != b("group")) & ordered & able)
+    return met.select(F.least(a("id"), b("id")).alias("src"), F.greatest(a("id"), b("id")).alias("dst")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -195,17 +261,30 @@ def near_duplicates(
     sets = _shingle_sets(texts.join(involved, "id", "left_semi")).groupBy("id").agg(F.max("units").alias("units")).checkpoint()
 
     links = _similar(candidates.filter("first").select("src", "dst"), sets, threshold).checkpoint()
-    groups = connected_components(links)
+    # Documents linked to one leader need no further comparison with each other.
+    ends = [F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a in ("src", "dst") for b in ("src", "dst")]
+    groups = links.select(F.explode(F.array(*ends)).alias("e")).groupBy("e.node").agg(
+        F.min(F.struct(F.xxhash64("e.other"), "e.other"))["other"].alias("leader")
+    )
 
     def group_of(column: str) -> DataFrame:
-        return groups.select(F.col("node").alias(column), F.col("component").alias(f"{column}_group"))
+        return groups.select(F.col("node").alias(column), F.col("leader").alias(f"{column}_group"))
 
     apart = (
         candidates.filter("not first").join(group_of("src"), "src", "left").join(group_of("dst"), "dst", "left")
         .filter(F.coalesce("src_group", "src") != F.coalesce("dst_group", "dst"))
     )
     more = _similar(apart.select("src", "dst"), sets, threshold)
-    classes = connected_components(links.unionByName(more)).select(F.col("node").alias("rep"), "component")
+    met_leaders = connected_components(links.unionByName(more)).checkpoint()
+    grouped = buckets.join(met_leaders.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", "bucket", F.coalesce("component", "id").alias("group")
+    )
+    mixed_buckets = grouped.groupBy("bucket").agg(F.min("group").alias("a"), F.max("group").alias("b")).filter("a != b")
+    unsettled = grouped.join(mixed_buckets, "bucket", "left_semi").select("id", "group").distinct()
+    rest = _similar(_sharing_rare_units(sets.join(unsettled, "id").checkpoint(), threshold), sets, threshold)
+    classes = connected_components(
+        met_leaders.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(rest)
+    ).select(F.col("node").alias("rep"), "component")
     return (
         signed.select("id", "seal", "seal2").join(alike, ["seal", "seal2"]).join(classes, "rep", "left")
         .select(F.col("id").alias("doc_id"), F.coalesce("component", "rep").alias("class_id"))

@@ -70,6 +70,16 @@ def test_classes_match_brute_force(spark):
     assert kept.columns == df.columns and {r.doc_id for r in kept.collect()} == set(got.values())
 
 
+def test_pairs_inside_a_family_just_below_the_threshold(spark):
+    # All texts share 400 words and are 0.78 alike; two neighbours also share a few words more, and are 0.82 alike.
+    shared = " ".join(f"s{i}" for i in range(400))
+    texts = [f"{shared} " + " ".join(f"p{i // 2}x{j}" if j < 13 else f"t{i}x{j}" for j in range(56)) for i in range(400)]
+    sets = [shingles(t) for t in texts]
+    assert similarity(sets[0], sets[1]) > 0.81 and similarity(sets[0], sets[2]) < 0.79
+    df = spark.createDataFrame([(i, t, 1, "x") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.class_id for r in near_duplicates(df).collect()} == {i: i - i % 2 for i in range(400)}
+
+
 def test_odd_rows_and_empty_tables(spark):
     long = " ".join(f"é{i}" for i in range(60_000))
     rows = [(1, None, 1, ""), (2, "", 1, ""), (3, " ,", 1, ""), (4, long, 1, None), (5, long + " end", 1, None),
