@@ -15,7 +15,7 @@ from ghostwatch.llm.exact_dedup import exact_copies
 from ghostwatch.llm.license_scan import license_report
 from ghostwatch.llm.quality_rank import fit_quality, quality
 from ghostwatch.llm.source_mix import mix_sources
-from ghostwatch.llm.toxicity import DECISION, fit_toxicity, toxicity
+from ghostwatch.llm.toxicity import DECISION, fit_toxicity, with_toxicity
 from ghostwatch.llm.training_shards import write_training_shards
 from ghostwatch.llm.vector_links import linked_vectors
 from ghostwatch.sources.tables import read_table
@@ -71,7 +71,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from two thirds of the labelled ones."""
     docs, held_out = read_table(spark, folder, "documents"), _id_fold(3) == 1
     model = fit_toxicity(docs, read_table(spark, folder, "labels").filter(~held_out))
-    return _scored(docs, toxicity(spark, model, "text"), held_out, DECISION)
+    return _scored(with_toxicity(docs, model, "toxicity"), F.col("toxicity"), held_out, DECISION)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
