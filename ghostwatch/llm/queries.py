@@ -12,7 +12,9 @@ from ghostwatch.llm.bpe import encoding_digests
 from ghostwatch.llm.chat_format import render_conversations
 from ghostwatch.llm.dart_minhash import near_duplicates
 from ghostwatch.llm.exact_dedup import exact_copies
+from ghostwatch.llm.importance import resample
 from ghostwatch.llm.license_scan import license_report
+from ghostwatch.llm.packing import pack_documents
 from ghostwatch.llm.quality_rank import fit_quality, quality
 from ghostwatch.llm.source_mix import mix_sources
 from ghostwatch.llm.toxicity import DECISION, fit_toxicity, with_toxicity
@@ -89,3 +91,15 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of near-equal embeddings within each label."""
     return linked_vectors(read_table(spark, folder, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 4096 tokens."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = pack_documents(read_table(spark, folder, "documents"), path)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark texts, among the weights of all."""
+    return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
