@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ghostwatch.llm import quality_rank
 from ghostwatch.llm.bpe import encoding_digests
 from ghostwatch.llm.chat_format import render_conversations
+from ghostwatch.llm.collocations import collocations
 from ghostwatch.llm.dart_minhash import near_duplicates
 from ghostwatch.llm.exact_dedup import exact_copies
 from ghostwatch.llm.importance import resample
@@ -103,3 +104,8 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
 def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A tenth of the documents, drawn for their likeness to the benchmark texts, among the weights of all."""
     return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, folder, "documents"))
