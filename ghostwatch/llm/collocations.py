@@ -30,7 +30,7 @@ from ghostwatch.llm.word_numbers import WordNumbers, utf8
 from ghostwatch.session import ship_package, work_dir
 
 SHARDS = 20
-HELD_WORDS = 1_500_000  # words that a task gathers before it counts them
+HELD_WORDS = 1_000_000  # words that a task gathers before it counts them
 FILTER_BITS = (22, 30)  # least and most bits (as powers of two) of the filter of candidate hashes
 BREAK = b"."
 # Full stops stand for all characters that end a piece, spaces for those that end a word.
@@ -78,18 +78,46 @@ def hashes(lang: str, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return at, single, pairs, (at[:-1] > 0) & (at[1:] > 0)
 
 
-def count_hashes(rows: DataFrame, shards: int) -> DataFrame:
-    """``shard, gram, n``: the words and pairs of every shard, hashed."""
+def frequent_hashes(rows: DataFrame, shards: int, local: int) -> DataFrame:
+    """``gram``: hashes of the words and pairs that occur ``local`` times in some shard.
+
+    Counts travel as sorted arrays, each holding one range of hashes, and a
+    task adds up those of one range.
+    """
+    ranges = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    edges = np.array([i * 2**64 // ranges for i in range(1, ranges)], np.uint64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % shards
         for lang, words in gathered(batches):
             at, single, pairs, whole = hashes(lang, words)
-            grams, n = np.unique(np.concatenate([single[at > 0], pairs[whole]]).view(np.int64), return_counts=True)
+            grams, n = np.unique(np.concatenate([single[at > 0], pairs[whole]]), return_counts=True)
+            cuts = [0, *np.searchsorted(grams, edges).tolist(), len(grams)]
+            n = n.astype(np.uint32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(grams), shard, np.int32)), pa.array(grams), pa.array(n.astype(np.int32))], names=["shard", "gram", "n"])
+                [pa.array(range(ranges), pa.int32()), pa.array([shard] * ranges, pa.int32()),
+                 pa.array([grams[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                 pa.array([n[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                names=["range", "shard", "grams", "counts"],
+            )
 
-    return rows.mapInArrow(count, "shard int, gram long, n int").groupBy("shard", "gram").agg(F.sum("n").alias("n"))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[tuple[bytes, bytes]]] = {}
+        for batch in batches:
+            for shard, grams, n in zip(*(c.to_pylist() for c in batch.columns)):
+                held.setdefault(shard, []).append((grams, n))
+        frequent = [np.zeros(0, np.uint64)]
+        for parts in held.values():
+            grams = np.frombuffer(b"".join(g for g, _ in parts), np.uint64)
+            order = np.argsort(grams)
+            grams, n = grams[order], np.frombuffer(b"".join(c for _, c in parts), np.uint32)[order]
+            first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])) if len(grams) else np.zeros(0, np.int64)
+            if len(first):
+                frequent.append(grams[first][np.add.reduceat(n.astype(np.int64), first) >= local])
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(frequent)).view(np.int64))], names=["gram"])
+
+    counted = rows.mapInArrow(count, "range int, shard int, grams binary, counts binary")
+    return counted.repartitionById(ranges, F.col("range")).select("shard", "grams", "counts").mapInArrow(add, "gram long")
 
 
 def hash_filter(grams: DataFrame) -> np.ndarray:
@@ -155,7 +183,7 @@ def frequent_phrases(
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("body"))
     # Of all shards' shares of a frequent phrase, one is at least this large.
     local = -(-support // shards)
-    likely = hash_filter(count_hashes(rows, shards).filter(F.col("n") >= local).select("gram").distinct())
+    likely = hash_filter(frequent_hashes(rows, shards, local))
     mined = count_phrases(rows, shards, longest, likely)
     return (
         mined.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"), F.max("n").alias("most"))

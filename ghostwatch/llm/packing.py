@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from ghostwatch.llm.word_numbers import utf8
 from ghostwatch.session import ship_package
 
 OPEN_SEQUENCES = 4096
-CACHED_WORDS = 500_000
+CACHED_WORDS = 900_000
 PACKED = "piece int, start long, length long, sequence_id long, offset long, ids binary"
 
 
@@ -61,7 +62,7 @@ class WordIds(dict):
         new = [w for w in cores if w not in self]
         if new:
             text = self.gap.join([w.decode() for w in new])
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
             gaps = np.flatnonzero(ids == self.gap_id)
             data, starts, stops = ids.tobytes(), [0, *(gaps * 4 + 4).tolist()], [*(gaps * 4).tolist(), 4 * len(ids)]
             self.update(zip(new, [data[a:b] for a, b in zip(starts, stops)]))
@@ -75,7 +76,7 @@ class WordIds(dict):
         lower = [t.lower() for t in texts]
         odd = [any(s in t for s in self.special) for t in lower]
         words = [[] if o else t.split() for t, o in zip(lower, odd)]
-        self.learn(set().union(*words).difference(self))
+        self.learn(set(filterfalse(self.__contains__, chain.from_iterable(words))))
         ids = [b"".join(map(self.__getitem__, ws)) for ws in words]
         for i in np.flatnonzero(odd).tolist():
             ids[i] = np.array(self.tokenizer.encode(texts[i].decode(), add_special_tokens=False).ids, np.uint32).tobytes()
