@@ -8,8 +8,8 @@ counted exactly over the whole corpus.
 
 Mining a shard takes two passes. The first counts hashed words and pairs of
 neighbours. The second counts phrases letter by letter, but only where every
-word and every pair inside them was frequent in some shard: no other place can
-hold a frequent phrase. Hashes therefore only save work and never change a
+word and every pair inside them was frequent in some shard and can be frequent
+in all: no other place can hold a frequent phrase. Hashes therefore only save work and never change a
 count.
 """
 
@@ -78,8 +78,18 @@ def hashes(lang: str, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return at, single, pairs, (at[:-1] > 0) & (at[1:] > 0)
 
 
-def frequent_hashes(rows: DataFrame, shards: int, local: int) -> DataFrame:
-    """``gram``: hashes of the words and pairs that occur ``local`` times in some shard.
+def summed(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct grams with the sum and the maximum of their numbers."""
+    order = np.argsort(grams)
+    grams, n = grams[order], n[order].astype(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])[: len(grams)])
+    if not len(first):
+        return grams, n, n
+    return grams[first], np.add.reduceat(n, first), np.maximum.reduceat(n, first)
+
+
+def frequent_hashes(rows: DataFrame, shards: int, local: int, support: int) -> DataFrame:
+    """``gram``: hashes of the words and pairs that occur ``local`` times in some shard and ``support`` times in all.
 
     Counts travel as sorted arrays, each holding one range of hashes, and a
     task adds up those of one range.
@@ -106,15 +116,11 @@ def frequent_hashes(rows: DataFrame, shards: int, local: int) -> DataFrame:
         for batch in batches:
             for shard, grams, n in zip(*(c.to_pylist() for c in batch.columns)):
                 held.setdefault(shard, []).append((grams, n))
-        frequent = [np.zeros(0, np.uint64)]
-        for parts in held.values():
-            grams = np.frombuffer(b"".join(g for g, _ in parts), np.uint64)
-            order = np.argsort(grams)
-            grams, n = grams[order], np.frombuffer(b"".join(c for _, c in parts), np.uint32)[order]
-            first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])) if len(grams) else np.zeros(0, np.int64)
-            if len(first):
-                frequent.append(grams[first][np.add.reduceat(n.astype(np.int64), first) >= local])
-        yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(frequent)).view(np.int64))], names=["gram"])
+        shard_counts = [summed(np.frombuffer(b"".join(g for g, _ in parts), np.uint64), np.frombuffer(b"".join(n for _, n in parts), np.uint32))[:2]
+                        for parts in held.values()]
+        if shard_counts:
+            grams, total, most = summed(*map(np.concatenate, zip(*shard_counts)))
+            yield pa.RecordBatch.from_arrays([pa.array(grams[(most >= local) & (total >= support)].view(np.int64))], names=["gram"])
 
     counted = rows.mapInArrow(count, "range int, shard int, grams binary, counts binary")
     return counted.repartitionById(ranges, F.col("range")).select("shard", "grams", "counts").mapInArrow(add, "gram long")
@@ -183,7 +189,7 @@ def frequent_phrases(
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("body"))
     # Of all shards' shares of a frequent phrase, one is at least this large.
     local = -(-support // shards)
-    likely = hash_filter(frequent_hashes(rows, shards, local))
+    likely = hash_filter(frequent_hashes(rows, shards, local, support))
     mined = count_phrases(rows, shards, longest, likely)
     return (
         mined.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
