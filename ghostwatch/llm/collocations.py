@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 
 from ghostwatch.llm.bpe import blocks
 from ghostwatch.llm.byte_words import mixed
+from ghostwatch.llm.hash_filter import hash_filter, maybe_in
 from ghostwatch.llm.word_numbers import WordNumbers, utf8
 from ghostwatch.session import ship_package, work_dir
 
 SHARDS = 20
 HELD_WORDS = 1_000_000  # words that a task gathers before it counts them
-FILTER_BITS = (22, 30)  # least and most bits (as powers of two) of the filter of candidate hashes
 BREAK = b"."
 # Full stops stand for all characters that end a piece, spaces for those that end a word.
 MARKS = bytes(ord(".") if b in b".,;:!?\n\x0b\x0c\r" else ord(" ") if b == 9 else b for b in range(256))
@@ -126,34 +126,19 @@ def frequent_hashes(rows: DataFrame, shards: int, local: int, support: int) -> D
     return counted.repartitionById(ranges, F.col("range")).select("shard", "grams", "counts").mapInArrow(add, "gram long")
 
 
-def hash_filter(grams: DataFrame) -> np.ndarray:
-    """A bit for each hash of ``gram``, about one in sixteen set; its size is bounded."""
-    grams = grams.checkpoint()
-    bits = min(max((16 * grams.count()).bit_length(), FILTER_BITS[0]), FILTER_BITS[1])
-    words = grams.groupBy(F.shiftrightunsigned("gram", 6).bitwiseAND(2 ** (bits - 6) - 1).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(gram & 63 as int))")).alias("bits")).toArrow()
-    out = np.zeros(2 ** (bits - 6), np.int64)
-    out[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return out
-
-
 def count_phrases(rows: DataFrame, shards: int, longest: int, likely: np.ndarray) -> DataFrame:
     """``shard, lang, phrase, size, n``: phrases whose words and pairs are all likely; size 0 counts all words."""
     sent = rows.sparkSession.sparkContext.broadcast(likely)
 
-    def known(grams: np.ndarray) -> np.ndarray:
-        grams = grams.view(np.int64)
-        return (sent.value[(grams >> 6) & (len(sent.value) - 1)] >> (grams & 63)) & 1 > 0
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % shards
         for lang, words in gathered(batches):
             at, single, pairs, whole = hashes(lang, words)
             spelled = list(words.numbers)
             phrases, sizes, counts = [b""], [0], [int((at > 0).sum())]
-            starts = np.flatnonzero((at > 0) & known(single))
+            starts = np.flatnonzero((at > 0) & maybe_in(sent.value, single))
             follows = np.zeros(len(at), bool)
-            follows[:-1] = whole & known(pairs)
+            follows[:-1] = whole & maybe_in(sent.value, pairs)
             code = at[starts]
             for size in range(1, longest + 1):
                 if size > 1:

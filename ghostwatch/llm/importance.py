@@ -21,14 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ghostwatch.llm.bpe import blocks
-from ghostwatch.llm.word_numbers import WordNumbers, utf8
+from ghostwatch.llm.word_numbers import BETWEEN, WordNumbers, split_words, utf8
 from ghostwatch.session import ship_package, work_dir
 
 BUCKETS = 10_000
 CACHED_FEATURES = 500_000
-BETWEEN = b"."  # stands between texts; never part of a word
-# ASCII letters, digits and all other characters' bytes; the rest divides words.
-WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
 def crc_steps() -> np.ndarray:
@@ -72,7 +69,7 @@ class FeatureBuckets:
         """The bucket of each feature, the index of its text, and the number of words of each text."""
         if len(self.numbers) > CACHED_FEATURES:
             self.forget()
-        words = b" . ".join([t.lower().translate(WORD_BYTES) for t in texts]).split()
+        words = split_words(texts)
         single = self.numbers.of(words)
         between = single == 0
         text = np.cumsum(between)
