@@ -6,10 +6,11 @@ least one shard, so each shard is mined completely at this lower support, the
 locally frequent phrases of all shards are united, and these candidates are
 counted exactly over the whole corpus.
 
-Mining a shard takes two passes. The first counts hashed words and pairs of
-neighbours. The second counts phrases letter by letter, but only where every
-word and every pair inside them was frequent in some shard and can be frequent
-in all: no other place can hold a frequent phrase. Hashes therefore only save work and never change a
+Mining a shard takes two passes, both over hashes. The first counts words and
+pairs of neighbours, the second longer phrases, but only where every pair
+inside them was frequent in some shard and can be frequent in all: no other
+place can hold a frequent phrase. The candidates are then counted letter by
+letter. Hashes therefore only save work and never change a
 count.
 """
 
@@ -88,20 +89,42 @@ def summed(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return grams[first], np.add.reduceat(n, first), np.maximum.reduceat(n, first)
 
 
-def frequent_hashes(rows: DataFrame, shards: int, local: int, support: int) -> DataFrame:
-    """``gram``: hashes of the words and pairs that occur ``local`` times in some shard and ``support`` times in all.
+def longer(hashed: np.ndarray, single: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the phrases of ``size`` words at ``starts`` from those that are a word shorter."""
+    return mixed(hashed * np.uint64(0x9E3779B97F4A7C15) + single[starts + size - 1])
+
+
+def frequent_hashes(rows: DataFrame, shards: int, local: int, support: int, longest: int = 2, pairs: np.ndarray | None = None) -> DataFrame:
+    """``gram``: hashes of phrases that occur ``local`` times in some shard and ``support`` times in all.
+
+    Without a filter of likely ``pairs`` these are words and pairs, with it
+    phrases of 3 to ``longest`` words that consist of such pairs.
 
     Counts travel as sorted arrays, each holding one range of hashes, and a
     task adds up those of one range.
     """
     ranges = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     edges = np.array([i * 2**64 // ranges for i in range(1, ranges)], np.uint64)
+    sent = rows.sparkSession.sparkContext.broadcast(pairs)
+
+    def mined(lang: str, words: Words) -> list[np.ndarray]:
+        at, single, pair, whole = hashes(lang, words)
+        if sent.value is None:
+            return [single[at > 0], pair[whole]]
+        follows = np.append(whole & maybe_in(sent.value, pair), False)
+        starts, found = np.flatnonzero(follows), [np.zeros(0, np.uint64)]
+        hashed = pair[starts]
+        for size in range(3, longest + 1):
+            more = follows[starts + size - 2]
+            starts = starts[more]
+            hashed = longer(hashed[more], single, starts, size)
+            found.append(hashed)
+        return found
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % shards
         for lang, words in gathered(batches):
-            at, single, pairs, whole = hashes(lang, words)
-            grams, n = np.unique(np.concatenate([single[at > 0], pairs[whole]]), return_counts=True)
+            grams, n = np.unique(np.concatenate(mined(lang, words)), return_counts=True)
             cuts = [0, *np.searchsorted(grams, edges).tolist(), len(grams)]
             n = n.astype(np.uint32)
             yield pa.RecordBatch.from_arrays(
@@ -127,7 +150,7 @@ def frequent_hashes(rows: DataFrame, shards: int, local: int, support: int) -> D
 
 
 def count_phrases(rows: DataFrame, shards: int, longest: int, likely: np.ndarray) -> DataFrame:
-    """``shard, lang, phrase, size, n``: phrases whose words and pairs are all likely; size 0 counts all words."""
+    """``shard, lang, phrase, size, n``: phrases that are likely, as are all their beginnings; size 0 counts all words."""
     sent = rows.sparkSession.sparkContext.broadcast(likely)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,13 +162,17 @@ def count_phrases(rows: DataFrame, shards: int, longest: int, likely: np.ndarray
             starts = np.flatnonzero((at > 0) & maybe_in(sent.value, single))
             follows = np.zeros(len(at), bool)
             follows[:-1] = whole & maybe_in(sent.value, pairs)
-            code = at[starts]
+            code, hashed = at[starts], single[starts]
             for size in range(1, longest + 1):
                 if size > 1:
                     # Longer phrases start where shorter ones do and go on through one more pair.
                     more = follows[starts + size - 2]
-                    starts = starts[more]
-                    code = code[more] * len(spelled) + at[starts + size - 1]
+                    starts, code, hashed = starts[more], code[more], hashed[more]
+                    hashed = longer(hashed, single, starts, size)
+                    if size > 2:
+                        more = maybe_in(sent.value, hashed)
+                        starts, code, hashed = starts[more], code[more], hashed[more]
+                    code = code * len(spelled) + at[starts + size - 1]
                 _, first, code, n = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
                 for i in starts[first].tolist():
                     phrases.append(b" ".join([spelled[w] for w in at[i : i + size].tolist()]))
@@ -174,7 +201,10 @@ def frequent_phrases(
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("body"))
     # Of all shards' shares of a frequent phrase, one is at least this large.
     local = -(-support // shards)
-    likely = hash_filter(frequent_hashes(rows, shards, local, support))
+    short = frequent_hashes(rows, shards, local, support).checkpoint()
+    likely = hash_filter(short)
+    if longest > 2:
+        likely = hash_filter(short.union(frequent_hashes(rows, shards, local, support, longest, likely)))
     mined = count_phrases(rows, shards, longest, likely)
     return (
         mined.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
