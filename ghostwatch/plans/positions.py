@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ghostwatch.operators import positions as P
@@ -9,7 +11,8 @@ from ghostwatch.operators.graph import vehicle_blocks
 from ghostwatch.plans import common as C
 from ghostwatch.schemas import POSITION_COLUMNS, VEHICLE_POSITIONS
 from ghostwatch.session import run_dir
-from ghostwatch.sources.sinks import read_written, write_positions, write_table
+from ghostwatch.sources.partitions import PartitionTable
+from ghostwatch.sources.sinks import read_written, with_hour_partitions, write_positions
 
 
 def _read_positions(spark: SparkSession, path: str) -> DataFrame:
@@ -23,39 +26,52 @@ def position_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return _read_positions(spark, path).select(*POSITION_COLUMNS)
 
 
-def append_new_positions(spark: SparkSession, candidates: DataFrame, store: str) -> DataFrame:
-    """Append to the position table at ``store`` the candidates whose key it lacks.
+def position_table(spark: SparkSession, root: str) -> PartitionTable:
+    """The stored position table, partitioned by UTC date and hour."""
+    return PartitionTable(spark, root, VEHICLE_POSITIONS, ["poll_date", "poll_hour"], with_hour_partitions)
+
+
+def append_new_positions(table: PartitionTable, candidates: DataFrame) -> DataFrame:
+    """Append the candidates whose key the table lacks, and return them.
 
-    New rows are staged in this run's folder before the append, so the anti
-    join never reads rows it is writing. Returns the appended rows.
+    Only the hours that the candidates belong to are compared.
     """
-    stored = _read_positions(spark, store)
-    staging = run_dir(spark, "position_staging")
-    write_table(P.insert_new_positions(candidates, stored), staging)
-    staged = read_written(spark, staging, VEHICLE_POSITIONS)
-    write_positions(staged, store, mode="append")
-    return staged
+    candidates = candidates.checkpoint()
+    stored = table.read(table.partitions_of(candidates))
+    new = P.insert_new_positions(candidates, stored).select(*POSITION_COLUMNS).checkpoint()
+    table.add(new)
+    return new
 
 
 def position_insert_new(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated in-scope reports not yet stored, appended to a copy of the stored table."""
     t = C.tables(spark, folder)
-    store = run_dir(spark, "stored_positions")
-    write_positions(t.stored_positions.select(*POSITION_COLUMNS), store)
-    return append_new_positions(spark, C.positions(t), store)
+    table = position_table(spark, run_dir(spark, "stored_positions"))
+    table.add(t.stored_positions.select(*POSITION_COLUMNS))
+    return append_new_positions(table, C.positions(t))
 
 
 def position_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """The last six hours of positions as of the retention instant.
+    """The position table after expiry: the last six hours as of the retention instant."""
+    table = position_table(spark, run_dir(spark, "vehicle_positions"))
+    table.add(C.positions(C.tables(spark, folder)))
+    return expire_positions(table, C.RETENTION_AS_OF)
+
+
+def expire_positions(table: PartitionTable, as_of: dt.datetime, keep: dt.timedelta = P.KEEP) -> DataFrame:
+    """Take all hours out of the table that ended by ``as_of - keep``, without reading them.
 
-    The span is cut before deduplication (both are by poll), so only its rows
-    are read, shuffled and written, in hourly partitions.
+    Returns the rows seen in the ``keep`` before ``as_of``. The hour in which
+    that span begins stays whole in the table until it has ended.
     """
-    t = C.tables(spark, folder)
-    recent = P.retain_positions(t.vehicle_reports, C.RETENTION_AS_OF)
-    path = run_dir(spark, "vehicle_positions")
-    write_positions(P.dedup_positions(P.enrich_vehicle_reports(recent, C.dimension(t))), path)
-    return _read_positions(spark, path)
+    oldest = as_of - keep
+
+    def ended(hour: dict[str, str]) -> bool:
+        start = dt.datetime.fromisoformat(hour["poll_date"]).replace(hour=int(hour["poll_hour"]), tzinfo=dt.timezone.utc)
+        return start + dt.timedelta(hours=1) <= oldest
+
+    table.retire(ended)
+    return P.retain_positions(table.read(), as_of, keep)
 
 
 def position_quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ghostwatch.operators import ghosts as G
-from ghostwatch.operators.observations import observations_as_of, upsert_observations
+from ghostwatch.operators.observations import (
+    finish_partials, merge_partials, observations_as_of, sighting_partials, stored_partials,
+)
 from ghostwatch.plans import common as C
 from ghostwatch.schemas import GHOST_CANDIDATES, TRIP_OBSERVATIONS
 from ghostwatch.session import run_dir
+from ghostwatch.sources.partitions import PartitionTable
 from ghostwatch.sources.sinks import read_written, write_observations, write_table
 
 
@@ -30,11 +33,24 @@ def observation_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def observation_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all stop updates into the stored observation table, written to a new version."""
+    """Merge all stop updates into a copy of the stored observation table."""
     t = C.tables(spark, folder)
-    path = run_dir(spark, "trip_observations")
-    write_observations(upsert_observations(t.observation_state, C.sightings(t)), path)
-    return read_written(spark, path, TRIP_OBSERVATIONS)
+    table = observation_table(spark, run_dir(spark, "trip_observations"))
+    table.add(t.observation_state)
+    return merge_into(table, C.sightings(t))
+
+
+def observation_table(spark: SparkSession, root: str) -> PartitionTable:
+    """The stored observation table, partitioned by service date."""
+    return PartitionTable(spark, root, TRIP_OBSERVATIONS, ["service_date"])
+
+
+def merge_into(table: PartitionTable, sightings: DataFrame) -> DataFrame:
+    """Upsert sightings into the stored table, reading and writing only their service dates."""
+    new = merge_partials(sighting_partials(sightings)).checkpoint()
+    stored = stored_partials(table.read(table.partitions_of(new)))
+    table.add(finish_partials(merge_partials(stored.unionByName(new))), replace=True)
+    return table.read()
 
 
 def trip_total_stops(spark: SparkSession, folder: str) -> DataFrame:
