@@ -14,6 +14,7 @@ from ghostwatch.operators import reliability as R
 from ghostwatch.operators.ghosts import detect_ghosts
 from ghostwatch.operators.observations import enrich_stop_updates, observations_as_of
 from ghostwatch.operators.risk import run_features, score_runs
+from ghostwatch.operators import silence
 from ghostwatch.operators.silence import cancellation_check, silent_trips, trip_sessions, vanished_waits
 from ghostwatch.plans import common as C
 from ghostwatch.schemas import TRIP_OBSERVATIONS
@@ -220,3 +221,10 @@ def vanished_bus_wait(spark: SparkSession, folder: str) -> DataFrame:
     t = C.tables(spark, folder)
     sessions = _sessions(t)
     return vanished_waits(sessions, _silent(t, sessions))
+
+
+def departure_vanish_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each scheduled departure vanished, its trips matched across days by timetable."""
+    t = C.tables(spark, folder)
+    sessions = trip_sessions(C.sightings(t)).checkpoint()
+    return silence.departure_vanish_rate(sessions, _silent(t, sessions), C.totals(t), t.timetable_stops)

@@ -251,3 +251,48 @@ FROM silent s LEFT JOIN trip_notices n ON n.trip_id = s.trip_id AND n.schedule_r
   AND n.collected_at >= s.session_start AND n.collected_at < s.session_end + INTERVAL 3 HOUR
 GROUP BY s.trip_id, s.session_start, s.session_end, s.route_id
 """
+
+DEPARTURE_VANISH_RATE_SQL = """
+WITH s AS (
+  SELECT coalesce(u.trip_id, '') AS trip_id, u.route_id, coalesce(u.stop_sequence, 0) AS seq,
+         u.collected_at
+  FROM stop_updates u JOIN bus_routes b ON b.route_id = u.route_id
+),
+p AS (SELECT DISTINCT trip_id, collected_at FROM s),
+g AS (
+  SELECT trip_id, collected_at,
+         CASE WHEN lag(collected_at) OVER w IS NULL
+                OR collected_at - lag(collected_at) OVER w > INTERVAL 15 MINUTE THEN 1 ELSE 0 END AS brk
+  FROM p WINDOW w AS (PARTITION BY trip_id ORDER BY collected_at)
+),
+sess AS (
+  SELECT trip_id, collected_at,
+         sum(brk) OVER (PARTITION BY trip_id ORDER BY collected_at ROWS UNBOUNDED PRECEDING) AS sid
+  FROM g
+),
+agg AS (
+  SELECT s.trip_id, sess.sid, min(s.collected_at) AS session_start, max(s.collected_at) AS session_end,
+         min(s.route_id) AS route_id, min(s.seq) AS min_stop_sequence, max(s.seq) AS max_stop_sequence
+  FROM s JOIN sess ON sess.trip_id = s.trip_id AND sess.collected_at = s.collected_at
+  GROUP BY s.trip_id, sess.sid
+),
+tot AS (SELECT trip_id, max(total_stops) AS total_stops FROM trip_stop_counts GROUP BY trip_id HAVING max(total_stops) > 0),
+runs AS (
+  SELECT a.trip_id, a.session_start::DATE AS day,
+         (SELECT max(collected_at) FROM stop_updates) > a.session_end + INTERVAL 15 MINUTE
+           AND a.max_stop_sequence::DOUBLE / t.total_stops < 0.8 AS gone
+  FROM agg a JOIN tot t ON t.trip_id = a.trip_id WHERE a.min_stop_sequence <= 5
+),
+calls AS (
+  SELECT trip_id, stop_id, arrival_time,
+         row_number() OVER (PARTITION BY trip_id ORDER BY stop_sequence, arrival_time, stop_id) AS up,
+         row_number() OVER (PARTITION BY trip_id ORDER BY stop_sequence DESC, arrival_time DESC, stop_id DESC) AS down
+  FROM timetable_stops WHERE arrival_time IS NOT NULL
+)
+SELECT o.stop_id AS origin_stop_id, l.stop_id AS last_stop_id, o.arrival_time AS departure_time,
+       count(DISTINCT day) AS days, count(DISTINCT day) FILTER (WHERE gone) AS vanished_days,
+       100.0::DOUBLE * count(DISTINCT day) FILTER (WHERE gone) / count(DISTINCT day) AS vanished_pct,
+       count(DISTINCT r.trip_id) AS trip_ids
+FROM runs r JOIN calls o ON o.trip_id = r.trip_id AND o.up = 1 JOIN calls l ON l.trip_id = r.trip_id AND l.down = 1
+GROUP BY ALL
+"""

@@ -2,7 +2,7 @@
 
 Rows may land late, repeatedly and in any order. Each report therefore keeps
 the facts it needs in a log partitioned by date and, for each micro-batch,
-recomputes only what the batch touched: windows, trips or service days. The
+recomputes only what the batch touched: windows or service days. The
 latest recomputation replaces the earlier ones, so nothing waits for a
 watermark, nothing is dropped, and a replayed micro-batch changes nothing.
 """
@@ -21,7 +21,6 @@ from ghostwatch.functions.columns import as_instant, first_present, utc_date
 from ghostwatch.operators.feeds import TRIP_FEED, VEHICLE_FEED
 from ghostwatch.operators.ghosts import SWEEP_EVERY, backfill_ghosts, new_ghosts
 from ghostwatch.operators.routes import in_scope
-from ghostwatch.operators.silence import trip_sessions
 from ghostwatch.schemas import GHOST_CANDIDATES, GHOST_COLUMNS
 from ghostwatch.sources.sinks import write_table
 from ghostwatch.streaming.common import batch_path, exists, start
@@ -49,28 +48,24 @@ class TouchedResults:
     """A grouped result kept current from a log of facts.
 
     ``compute`` turns facts into results; both hold the ``key`` columns. A
-    batch recomputes the keys it holds from all their facts. If the facts of a
-    key all lie on one ``date_column``, only those dates are read.
+    batch recomputes the keys it holds from all their facts. The facts of a key
+    all lie on one ``date_column``, so only those dates are read.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: list[str], date_column: str, compute,
-                 one_date: bool = True):
+    def __init__(self, spark: SparkSession, root: str, key: list[str], date_column: str, compute):
         self.spark = spark
         self.root = root
         self.key = key
         self.date_column = date_column
         self.compute = compute
-        self.one_date = one_date
 
     def apply(self, facts: DataFrame, batch_id: int) -> None:
         log = os.path.join(self.root, "facts")
         write_table(facts.distinct(), batch_path(log, batch_id), [self.date_column], mode="overwrite")
         everything = _read_batches(self.spark, log, facts.schema)
         new = everything.filter(F.col("batch_id") == batch_id)
-        if self.one_date:
-            dates = [r[0] for r in new.select(self.date_column).distinct().collect()]
-            everything = everything.filter(F.col(self.date_column).isin(dates))
-        touched = everything.drop("batch_id").join(new.select(*self.key).distinct(), self.key, "left_semi")
+        dates = [r[0] for r in new.select(self.date_column).distinct().collect()]
+        touched = everything.filter(F.col(self.date_column).isin(dates)).drop("batch_id").join(new.select(*self.key).distinct(), self.key, "left_semi")
         write_table(self.compute(touched), batch_path(os.path.join(self.root, "results"), batch_id), mode="overwrite")
 
     def table(self, schema: T.StructType | None = None) -> DataFrame:
@@ -158,22 +153,6 @@ def start_ghost_sweeps(sightings: DataFrame, sweeper: GhostSweeper, checkpoint:
     return start(sightings, checkpoint, trigger, foreach_batch=lambda df, bid: sweeper.apply(df, bid))
 
 
-def trip_session_store(spark: SparkSession, root: str) -> TouchedResults:
-    """Sessions of every trip, recomputed for the trips of each micro-batch."""
-    return TouchedResults(spark, root, ["trip_id"], "poll_date", trip_sessions, one_date=False)
-
-
-def start_trip_sessions(sightings: DataFrame, totals: DataFrame, store: TouchedResults, checkpoint: str,
-                        trigger: str | None = None) -> StreamingQuery:
-    """Keep sessions current for the trips whose scheduled stops are known (no others can be flagged)."""
-    known = totals.filter(F.col("total_stops") > 0).select("trip_id")
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch.join(known, "trip_id", "left_semi").withColumn("poll_date", utc_date("collected_at")), batch_id)
-
-    return start(sightings, checkpoint, trigger, foreach_batch=run)
-
-
 def operator_delay_sightings(stop_updates: DataFrame, dimension: DataFrame) -> DataFrame:
     """In-scope sightings with a delay (arrival unless missing or 0, else departure)."""
     return in_scope(stop_updates, dimension, ("operator",)).select(
