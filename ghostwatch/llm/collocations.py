@@ -16,6 +16,7 @@ count.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -149,43 +150,69 @@ def frequent_hashes(rows: DataFrame, shards: int, local: int, support: int, long
     return counted.repartitionById(ranges, F.col("range")).select("shard", "grams", "counts").mapInArrow(add, "gram long")
 
 
-def count_phrases(rows: DataFrame, shards: int, longest: int, likely: np.ndarray) -> DataFrame:
-    """``shard, lang, phrase, size, n``: phrases that are likely, as are all their beginnings; size 0 counts all words."""
+def count_phrases(rows: DataFrame, support: int, longest: int, likely: np.ndarray) -> DataFrame:
+    """``lang, phrase, size, n``: phrases that occur ``support`` times, counted by their letters.
+
+    Only places where a phrase and all its beginnings are likely are counted.
+    Size 0 counts all words. Phrases travel many to a row, one phrase a line,
+    and a task adds up those of one range of hashes.
+    """
     sent = rows.sparkSession.sparkContext.broadcast(likely)
+    ranges = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def found(lang: str, words: Words) -> Iterator[tuple[int, np.ndarray, list[bytes], np.ndarray]]:
+        """Size, hashes, spelling and counts of the phrases of each size."""
+        at, single, pairs, whole = hashes(lang, words)
+        spelled = list(words.numbers)
+        yield 0, np.zeros(1, np.uint64), [b""], np.array([(at > 0).sum()])
+        starts = np.flatnonzero((at > 0) & maybe_in(sent.value, single))
+        follows = np.append(whole & maybe_in(sent.value, pairs), False)
+        code, hashed = at[starts], single[starts]
+        for size in range(1, longest + 1):
+            if size > 1:
+                # Longer phrases start where shorter ones do and go on through one more pair.
+                more = follows[starts + size - 2]
+                starts, code, hashed = starts[more], code[more], hashed[more]
+                hashed = longer(hashed, single, starts, size)
+                if size > 2:
+                    more = maybe_in(sent.value, hashed)
+                    starts, code, hashed = starts[more], code[more], hashed[more]
+                code = code * len(spelled) + at[starts + size - 1]
+            _, first, code, n = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
+            yield size, hashed[first], [b" ".join([spelled[w] for w in at[i : i + size].tolist()]) for i in starts[first].tolist()], n
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId() % shards
         for lang, words in gathered(batches):
-            at, single, pairs, whole = hashes(lang, words)
-            spelled = list(words.numbers)
-            phrases, sizes, counts = [b""], [0], [int((at > 0).sum())]
-            starts = np.flatnonzero((at > 0) & maybe_in(sent.value, single))
-            follows = np.zeros(len(at), bool)
-            follows[:-1] = whole & maybe_in(sent.value, pairs)
-            code, hashed = at[starts], single[starts]
-            for size in range(1, longest + 1):
-                if size > 1:
-                    # Longer phrases start where shorter ones do and go on through one more pair.
-                    more = follows[starts + size - 2]
-                    starts, code, hashed = starts[more], code[more], hashed[more]
-                    hashed = longer(hashed, single, starts, size)
-                    if size > 2:
-                        more = maybe_in(sent.value, hashed)
-                        starts, code, hashed = starts[more], code[more], hashed[more]
-                    code = code * len(spelled) + at[starts + size - 1]
-                _, first, code, n = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
-                for i in starts[first].tolist():
-                    phrases.append(b" ".join([spelled[w] for w in at[i : i + size].tolist()]))
-                sizes += [size] * len(n)
-                counts += n.tolist()
+            for size, hashed, phrases, n in found(lang, words):
+                part = (hashed % np.uint64(ranges)).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                parts, cuts = np.unique(part[order], return_index=True)
+                groups = np.split(order, cuts[1:]) if len(parts) else []
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(parts.astype(np.int32)), pa.array([lang] * len(parts), pa.string()), pa.array([size] * len(parts), pa.int32()),
+                     pa.array([b"\n".join([phrases[i] for i in g.tolist()]) for g in groups], pa.binary()),
+                     pa.array([n[g].astype(np.uint32).tobytes() for g in groups], pa.binary())],
+                    names=["range", "lang", "size", "phrases", "counts"],
+                )
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[tuple[str, int], Counter] = defaultdict(Counter)
+        for batch in batches:
+            for lang, size, phrases, n in zip(*(c.to_pylist() for c in batch.columns)):
+                total = totals[lang, size]
+                for phrase, times in zip(phrases.split(b"\n"), np.frombuffer(n, np.uint32).tolist()):
+                    total[phrase] += times
+        for (lang, size), total in totals.items():
+            kept = [(phrase, n) for phrase, n in total.items() if n >= support or not size]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([shard] * len(sizes), pa.int32()), pa.array([lang] * len(sizes)), pa.array(phrases, pa.binary()).cast(pa.string()),
-                 pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())],
-                names=["shard", "lang", "phrase", "size", "n"],
+                [pa.array([lang] * len(kept), pa.string()), pa.array([p for p, _ in kept], pa.binary()).cast(pa.string()),
+                 pa.array([size] * len(kept), pa.int32()), pa.array([n for _, n in kept], pa.int64())],
+                names=["lang", "phrase", "size", "n"],
             )
 
-    return rows.mapInArrow(count, "shard int, lang string, phrase string, size int, n long").groupBy(
-        "shard", "lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    counted = rows.mapInArrow(count, "range int, lang string, size int, phrases binary, counts binary")
+    return counted.repartitionById(ranges, F.col("range")).select("lang", "size", "phrases", "counts").mapInArrow(
+        add, "lang string, phrase string, size int, n long")
 
 
 def frequent_phrases(
@@ -205,11 +232,7 @@ def frequent_phrases(
     likely = hash_filter(short)
     if longest > 2:
         likely = hash_filter(short.union(frequent_hashes(rows, shards, local, support, longest, likely)))
-    mined = count_phrases(rows, shards, longest, likely)
-    return (
-        mined.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
-        .filter((F.col("size") == 0) | (F.col("most") >= local) & (F.col("n") >= support)).drop("most")
-    )
+    return count_phrases(rows, support, longest, likely)
 
 
 def _parts(size: F.Column, words: F.Column) -> F.Column:
