@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,6 +193,22 @@ def blocks(texts: list[str], most: int = 10_000) -> Iterator[list[str]]:
         yield texts[start:]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tables: Broadcast) -> Encoder:
+    """One encoder per worker process, so that a task starts with the words of earlier ones."""
+    return Encoder(tables.value)
+
+
+def spellings(spelled: dict[int, bytes]) -> list[bytes]:
+    """The bytes of every token by its id; ids that no token has give nothing."""
+    return [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+
+
+def id_lists(ids: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
+
+
 def encode_text(spark: SparkSession, text: Column | str, tokenizer: str) -> Column:
     """Token ids (``array<int>``) of a text column under the tokenizer file at ``tokenizer``.
 
@@ -203,12 +221,10 @@ def encode_text(spark: SparkSession, text: Column | str, tokenizer: str) -> Colu
     sent = spark.sparkContext.broadcast(tables)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(sent.value)
+        encoder = shared_encoder(sent)
         for batch in batches:
             texts = [t or "" for t in batch.to_pylist()]
-            ids = [x for block in blocks(texts) for x in encoder.encode(block)]
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
+            yield id_lists([x for block in blocks(texts) for x in encoder.encode(block)])
 
     # Nondeterministic only so that two uses of the column do not encode twice.
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
@@ -224,8 +240,7 @@ def decode_ids(spark: SparkSession, ids: Column | str, tokenizer: str) -> Column
     sent = spark.sparkContext.broadcast(read_tables(tokenizer)["spelled"])
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spelled = sent.value
-        known = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+        known = spellings(sent.value)
         for batch in batches:
             texts = []
             for row in batch:
@@ -238,17 +253,43 @@ def decode_ids(spark: SparkSession, ids: Column | str, tokenizer: str) -> Column
     return F.arrow_udf(decode, "string").asNondeterministic()(ids)
 
 
+def recode_text(spark: SparkSession, text: Column | str, tokenizer: str) -> Column:
+    """Both ways at once: a struct of the token ids (``ids``) and the text decoded from them (``decoded``).
+
+    The same as :func:`encode_text` followed by :func:`decode_ids`, but a task
+    needs one Python worker instead of two, and the ids cross to it only once.
+    """
+    ship_package(spark)
+    sent = spark.sparkContext.broadcast(read_tables(tokenizer))
+
+    def recode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, known = shared_encoder(sent), spellings(sent.value["spelled"])
+        for batch in batches:
+            ids, decoded = [], []
+            for block in blocks([t or "" for t in batch.to_pylist()]):
+                coded = encoder.encode(block)
+                ids += coded
+                decoded += [
+                    b"".join(map(known.__getitem__, np.frombuffer(x, np.int32).tolist())).decode("utf-8", "replace")
+                    for x in coded
+                ]
+            yield pa.StructArray.from_arrays([id_lists(ids), pa.array(decoded, pa.string())], ["ids", "decoded"])
+
+    return F.arrow_udf(recode, "ids array<int>, decoded string").asNondeterministic()(text)
+
+
 def encoding_digests(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``doc_id, n_tokens, ids_sha256, decoded_sha256``.
 
     The first digest is that of the decimal ids joined by commas, the second
     that of the text decoded from those ids.
     """
-    spark = docs.sparkSession
-    coded = docs.select(F.col(id_col).alias("doc_id"), encode_text(spark, F.col(text_col), tokenizer).alias("ids"))
-    return coded.withColumn("decoded", decode_ids(spark, "ids", tokenizer)).select(
+    coded = docs.select(
+        F.col(id_col).alias("doc_id"), recode_text(docs.sparkSession, F.col(text_col), tokenizer).alias("coded")
+    )
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

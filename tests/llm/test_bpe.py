@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
 import pytest
 from tokenizers import Tokenizer
 
-from ghostwatch.llm.bpe import Encoder, decode_ids, encode_text, read_tables
+from ghostwatch.llm.bpe import Encoder, decode_ids, encode_text, encoding_digests, read_tables
 
 import numpy as np
 
@@ -53,3 +54,14 @@ def test_decoding_of_unknown_and_missing_ids(spark, path):
 def test_empty_table(spark, path):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert df.withColumn("tokens", encode_text(spark, "text", path)).count() == 0
+
+
+def test_digests_equal_the_tokenizers_library(spark, path):
+    texts, library = [None, *odd_texts()[:300]], Tokenizer.from_file(path)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: tuple(r)[1:] for r in encoding_digests(df, path).collect()}
+    for i, text in enumerate(texts):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        plain = library.decode(ids, skip_special_tokens=False)
+        digests = [hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), plain)]
+        assert got[i] == (len(ids), *digests)
