@@ -23,9 +23,6 @@ from ghostwatch.llm.training_shards import write_training_shards
 from ghostwatch.llm.vector_links import linked_vectors
 from ghostwatch.sources.tables import read_table
 
-# Shares of the mix; sources not named here split the rest by their size.
-SOURCE_WEIGHTS = {"src0": 0.2}
-
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stands for each group of equal texts, and how large the group is."""
@@ -56,8 +53,8 @@ def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str, weights: dict[str, float] | None = None) -> DataFrame:
-    """Documents repeated or left out so that the largest source keeps a fifth of the mix."""
-    return mix_sources(read_table(spark, folder, "documents"), weights or SOURCE_WEIGHTS, copy_col="copy")
+    """Documents repeated or left out so that every source gets its weight, by default the root of its size."""
+    return mix_sources(read_table(spark, folder, "documents"), weights, copy_col="copy")
 
 
 def _scored(docs: DataFrame, score: Column, held_out: Column, decision: float) -> DataFrame:

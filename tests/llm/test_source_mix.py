@@ -39,3 +39,31 @@ def test_nulls_and_empty_tables(spark):
     out = mix_sources(spark.createDataFrame(rows, schema), {"a": 0.5}, total=4000)
     assert out.columns == ["doc_id", "source", "text", "order"] and abs(out.count() - 4000) < 400
     assert mix_sources(spark.createDataFrame([], schema), {"a": 1.0}).count() == 0
+
+
+def test_every_source_gets_a_weight(spark):
+    # One source dominates, one holds a single document and is repeated thousands of times, rows without a source count as one.
+    source = F.when(F.col("id") < 8100, "big").when(F.col("id") < 9000, "mid").when(F.col("id") < 9999, None).otherwise("tiny")
+    docs = spark.range(10_000).select(F.col("id").alias("doc_id"), source.alias("source"), F.lit("t").alias("text"),
+                                      F.lit("kept").alias("Copy"))
+    sizes = {"big": 8100, "mid": 900, None: 999, "tiny": 1}
+    out = mix_sources(docs, total=40_000, copy_col="copy")
+    assert out.columns == ["doc_id", "source", "text", "Copy", "copy_"] and out.filter("`Copy` = 'kept'").count() == out.count()
+    n = {r.source: r["count"] for r in out.groupBy("source").count().collect()}
+    for name, size in sizes.items():
+        want = 40_000 * math.sqrt(size) / sum(map(math.sqrt, sizes.values()))
+        assert abs(n[name] - want) < 5 * math.sqrt(want)
+    tiny = out.filter("source = 'tiny'").agg(F.max("copy_"), F.count_distinct("copy_")).first()
+    assert tiny[0] == tiny[1] == n["tiny"]
+
+
+def test_many_sources_need_no_broadcast(spark, monkeypatch):
+    docs = spark.range(3000).selectExpr("id doc_id", "concat('s', id % 7) source", "'t' text")
+    want = sorted(map(tuple, mix_sources(docs).collect()))
+    monkeypatch.setattr("ghostwatch.llm.source_mix.BROADCAST_SOURCES", 3)
+    assert sorted(map(tuple, mix_sources(docs).collect())) == want
+
+
+def test_a_huge_rate_keeps_the_plan_small(spark):
+    docs = spark.createDataFrame([(1, "a", "x")], "doc_id long, source string, text string")
+    assert abs(mix_sources(docs, total=1_000_000).count() - 1_000_000) < 5000
