@@ -11,11 +11,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ghostwatch.llm.bpe import decode_ids, encode_text
+from ghostwatch.llm.bpe import recode_text
 from ghostwatch.llm.dart_minhash import drop_near_duplicates
 from ghostwatch.llm.exact_dedup import drop_exact_copies
-from ghostwatch.llm.queries import SOURCE_WEIGHTS
 from ghostwatch.llm.source_mix import mix_sources
 from ghostwatch.llm.toxicity import drop_toxic, fit_toxicity
 from ghostwatch.session import run_dir
@@ -38,15 +38,16 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents repeated or left out so that sources reach their weights, in random order."""
-    return mix_sources(docs, SOURCE_WEIGHTS)
+    """Documents repeated or left out so that small sources count for more, in random order."""
+    return mix_sources(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with their token ids and the text decoded from them."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    coded = docs.withColumn("token_ids", encode_text(spark, "text", tokenizer))
-    return coded.withColumn("decoded", decode_ids(spark, "token_ids", tokenizer))
+    coded = docs.select("*", recode_text(spark, "text", tokenizer).alias("_coded"))
+    added = {"token_ids": F.col("_coded.ids"), "decoded": F.col("_coded.decoded")}
+    return coded.withColumns(added).drop("_coded")
 
 
 STAGES = [
