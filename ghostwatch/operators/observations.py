@@ -18,7 +18,7 @@ and incremental upserts rely on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ghostwatch.functions.columns import first_present, instant_lit, service_date, zero_as_null
@@ -169,6 +169,34 @@ def upsert_observations(stored: DataFrame, sightings: DataFrame) -> DataFrame:
     )
 
 
+def observation_versions(sightings: DataFrame) -> DataFrame:
+    """Every state an observed stop went through, with the polls between which it held.
+
+    A version starts with the first sighting and whenever a last-sight column
+    differs from the poll before; values that come back later make a new one.
+    ``valid_to`` is when the next version starts, null for the latest. Where
+    one poll shows a stop twice, the later feed position counts. The versions
+    valid at an instant are the observation table as it stood then.
+    """
+    # Partitioned by key once; every later step keeps that partitioning.
+    polls = sightings.repartition(*OBSERVATION_KEY).groupBy(*OBSERVATION_KEY, "collected_at").agg(
+        F.max_by(F.struct(*LAST_COLUMNS), "feed_pos").alias("state")
+    )
+    line = Window.partitionBy(*OBSERVATION_KEY).orderBy("collected_at")
+    changed = F.lag("state").over(line).isNull() | ~F.col("state").eqNullSafe(F.lag("state").over(line))
+    numbered = polls.withColumn("changed", changed.cast("int")).withColumn("version", F.sum("changed").over(line))
+    versions = numbered.groupBy(*OBSERVATION_KEY, "version").agg(
+        F.min("collected_at").alias("valid_from"),
+        F.max("collected_at").alias("last_confirmed_at"),
+        F.first("state").alias("state"),
+        F.count(F.lit(1)).alias("polls"),
+    )
+    following = F.lead("valid_from").over(Window.partitionBy(*OBSERVATION_KEY).orderBy("valid_from"))
+    return versions.select(
+        *OBSERVATION_KEY, "valid_from", following.alias("valid_to"), "last_confirmed_at", "state.*", "polls"
+    )
+
+
 def observations_as_of(sightings: DataFrame, as_of) -> DataFrame:
     """The observation table as it stood at ``as_of``: polls after it are cut first."""
     return build_observations(sightings.filter(F.col("collected_at") <= instant_lit(as_of)))

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ghostwatch.operators import accuracy
 from ghostwatch.operators import kpis as K
 from ghostwatch.operators import reliability as R
 from ghostwatch.operators.ghosts import detect_ghosts
@@ -228,3 +229,19 @@ def departure_vanish_rate(spark: SparkSession, folder: str) -> DataFrame:
     t = C.tables(spark, folder)
     sessions = trip_sessions(C.sightings(t)).checkpoint()
     return silence.departure_vanish_rate(sessions, _silent(t, sessions), C.totals(t), t.timetable_stops)
+
+
+def prediction_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the delays shown some minutes ahead were from the last one reported."""
+    t = C.tables(spark, folder)
+    sessions = trip_sessions(C.sightings(t)).checkpoint()
+    return accuracy.prediction_accuracy(C.sightings(t), sessions, _silent(t, sessions), C.dimension(t))
+
+
+def published_vs_measured(spark: SparkSession, folder: str) -> DataFrame:
+    """Published punctuality and lost kilometres beside measured lateness and vanished trips."""
+    t = C.tables(spark, folder)
+    sessions = trip_sessions(C.sightings(t)).checkpoint()
+    return accuracy.published_vs_measured(
+        t.kpi_reports, C.observations(t), sessions, _silent(t, sessions), C.totals(t), C.dimension(t)
+    )

@@ -252,8 +252,8 @@ FROM silent s LEFT JOIN trip_notices n ON n.trip_id = s.trip_id AND n.schedule_r
 GROUP BY s.trip_id, s.session_start, s.session_end, s.route_id
 """
 
-DEPARTURE_VANISH_RATE_SQL = """
-WITH s AS (
+# Runs of polls that saw a trip without a break of more than 15 minutes.
+_SESSIONS = """s AS (
   SELECT coalesce(u.trip_id, '') AS trip_id, u.route_id, coalesce(u.stop_sequence, 0) AS seq,
          u.collected_at
   FROM stop_updates u JOIN bus_routes b ON b.route_id = u.route_id
@@ -275,7 +275,10 @@ agg AS (
          min(s.route_id) AS route_id, min(s.seq) AS min_stop_sequence, max(s.seq) AS max_stop_sequence
   FROM s JOIN sess ON sess.trip_id = s.trip_id AND sess.collected_at = s.collected_at
   GROUP BY s.trip_id, sess.sid
-),
+)"""
+
+DEPARTURE_VANISH_RATE_SQL = f"""
+WITH {_SESSIONS},
 tot AS (SELECT trip_id, max(total_stops) AS total_stops FROM trip_stop_counts GROUP BY trip_id HAVING max(total_stops) > 0),
 runs AS (
   SELECT a.trip_id, a.session_start::DATE AS day,
@@ -296,3 +299,58 @@ SELECT o.stop_id AS origin_stop_id, l.stop_id AS last_stop_id, o.arrival_time AS
 FROM runs r JOIN calls o ON o.trip_id = r.trip_id AND o.up = 1 JOIN calls l ON l.trip_id = r.trip_id AND l.down = 1
 GROUP BY ALL
 """
+
+PREDICTION_ACCURACY_SQL = OBSERVATIONS_WITH + f""",
+{_SESSIONS},
+silent AS ({STREAM_TRIP_SILENCE_SQL}),
+arrived AS (
+  SELECT a.*, d.operator AS run_operator FROM agg a JOIN dim d ON d.route_id = a.route_id
+  WHERE NOT EXISTS (SELECT 1 FROM silent x WHERE x.trip_id = a.trip_id AND x.session_start = a.session_start)
+),
+shown AS (
+  SELECT DISTINCT trip_id, stop_id, stop_sequence, collected_at, feed_pos, reported_delay_seconds AS delay FROM sightings
+  QUALIFY rank() OVER (PARTITION BY trip_id, stop_id, stop_sequence, collected_at ORDER BY feed_pos DESC) = 1
+),
+stops AS (
+  SELECT h.*, a.session_start, a.run_operator FROM shown h
+  JOIN arrived a ON a.trip_id = h.trip_id AND h.collected_at >= a.session_start AND h.collected_at <= a.session_end
+),
+finals AS (
+  SELECT * FROM stops QUALIFY row_number() OVER (
+    PARTITION BY trip_id, session_start, stop_id, stop_sequence ORDER BY collected_at DESC) = 1
+)
+SELECT p.run_operator AS operator,
+  CAST((epoch_us(f.collected_at) - epoch_us(p.collected_at) + 30000000) // 60000000 AS INTEGER) AS minutes_ahead,
+  count(*) AS predictions, avg(f.delay - p.delay) / 60 AS avg_error_min, avg(abs(f.delay - p.delay)) / 60 AS avg_abs_error_min
+FROM stops p JOIN finals f USING (trip_id, session_start, stop_id, stop_sequence)
+WHERE p.collected_at < f.collected_at AND p.delay IS NOT NULL AND f.delay IS NOT NULL GROUP BY 1, 2
+"""
+
+PUBLISHED_VS_MEASURED_SQL = OBSERVATIONS_WITH + f""",
+{_SESSIONS},
+silent AS ({STREAM_TRIP_SILENCE_SQL}),
+published AS (
+  SELECT nrd_phase, spine, max(value_current) FILTER (WHERE metric = 'punctuality_pct') AS punctuality,
+         max(value_current) FILTER (WHERE metric = 'lost_km_pct') AS lost_km
+  FROM kpi_reports
+  WHERE strptime(report_date, '%b-%Y') = (SELECT max(strptime(report_date, '%b-%Y')) FROM kpi_reports)
+    AND (nrd_phase LIKE 'Phase %' OR nrd_phase = 'No Phase')
+  GROUP BY nrd_phase, spine
+),
+late AS (
+  SELECT b.spine, 100.0::DOUBLE * count(*) FILTER (WHERE o.reported_delay_seconds > 300) / count(o.reported_delay_seconds) AS pct
+  FROM observations o JOIN bus_routes b ON b.route_id = o.route_id GROUP BY b.spine
+),
+runs AS (
+  SELECT b.spine, count(*) AS trips, count(x.trip_id) AS gone
+  FROM agg a JOIN bus_routes b ON b.route_id = a.route_id
+  LEFT JOIN silent x ON x.trip_id = a.trip_id AND x.session_start = a.session_start
+  WHERE a.min_stop_sequence <= 5 AND a.trip_id IN (SELECT trip_id FROM trip_stop_counts WHERE total_stops > 0)
+  GROUP BY b.spine
+)
+SELECT p.nrd_phase, p.spine, p.punctuality AS published_punctuality_pct, p.lost_km AS published_lost_km_pct,
+       l.pct AS late_pct, coalesce(r.trips, 0) AS trips, 100.0::DOUBLE * r.gone / r.trips AS vanished_pct
+FROM published p
+LEFT JOIN late l ON l.spine = CASE WHEN p.nrd_phase = 'No Phase' THEN 'legacy' ELSE split_part(p.spine, '-', 1) END
+LEFT JOIN runs r ON r.spine = CASE WHEN p.nrd_phase = 'No Phase' THEN 'legacy' ELSE split_part(p.spine, '-', 1) END
+"""

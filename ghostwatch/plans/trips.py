@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ghostwatch.operators import ghosts as G
 from ghostwatch.operators.observations import (
-    finish_partials, merge_partials, observations_as_of, sighting_partials, stored_partials,
+    finish_partials, merge_partials, observation_versions, observations_as_of, sighting_partials, stored_partials,
 )
 from ghostwatch.plans import common as C
 from ghostwatch.schemas import GHOST_CANDIDATES, TRIP_OBSERVATIONS
@@ -32,6 +32,13 @@ def observation_build(spark: SparkSession, folder: str) -> DataFrame:
     return read_written(spark, path, TRIP_OBSERVATIONS)
 
 
+def observation_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every version of every observed stop, so that the observation table can be restored at any instant."""
+    versions, path = observation_versions(C.sightings(C.tables(spark, folder))), run_dir(spark, "observation_history")
+    write_observations(versions, path)
+    return read_written(spark, path, versions.schema)
+
+
 def observation_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all stop updates into a copy of the stored observation table."""
     t = C.tables(spark, folder)

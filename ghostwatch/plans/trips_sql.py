@@ -71,6 +71,30 @@ OBSERVATIONS_WITH = "WITH " + _OBSERVATIONS_CTE.format(cut="TRUE")
 
 OBSERVATION_BUILD_SQL = OBSERVATIONS_WITH + "\nSELECT * FROM observations"
 
+OBSERVATION_HISTORY_SQL = "WITH " + _SIGHTINGS_CTE.format(cut="TRUE") + """,
+polls AS (
+  SELECT * FROM sightings QUALIFY row_number() OVER (
+    PARTITION BY trip_id, stop_id, stop_sequence, service_date, collected_at ORDER BY feed_pos DESC) = 1
+),
+starts AS (
+  SELECT *, (lag(collected_at) OVER w IS NULL
+    OR lag(actual_arrival_secs) OVER w IS DISTINCT FROM actual_arrival_secs
+    OR lag(actual_departure_secs) OVER w IS DISTINCT FROM actual_departure_secs
+    OR lag(reported_delay_seconds) OVER w IS DISTINCT FROM reported_delay_seconds)::INTEGER AS fresh
+  FROM polls WINDOW w AS (PARTITION BY trip_id, stop_id, stop_sequence, service_date ORDER BY collected_at)
+),
+numbered AS (
+  SELECT *, sum(fresh) OVER (PARTITION BY trip_id, stop_id, stop_sequence, service_date ORDER BY collected_at) AS version
+  FROM starts
+)
+SELECT trip_id, stop_id, stop_sequence, service_date, min(collected_at) AS valid_from,
+  lead(min(collected_at)) OVER (PARTITION BY trip_id, stop_id, stop_sequence, service_date ORDER BY version) AS valid_to,
+  max(collected_at) AS last_confirmed_at, any_value(actual_arrival_secs) AS actual_arrival_secs,
+  any_value(actual_departure_secs) AS actual_departure_secs, any_value(reported_delay_seconds) AS reported_delay_seconds,
+  count(*) AS polls
+FROM numbered GROUP BY trip_id, stop_id, stop_sequence, service_date, version
+"""
+
 TRIP_TOTAL_STOPS_SQL = """
 SELECT trip_id, CAST(max(total_stops) AS INTEGER) AS total_stops
 FROM trip_stop_counts GROUP BY trip_id
