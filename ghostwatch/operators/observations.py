@@ -151,9 +151,26 @@ def finish_partials(merged: DataFrame) -> DataFrame:
     ).select(*OBSERVATION_COLUMNS)
 
 
+def reduce_sightings(sightings: DataFrame) -> DataFrame:
+    """One partial state per key: ``merge_partials(sighting_partials(sightings))`` on narrow rows.
+
+    The aggregate sorts its input, so the states are only put together inside
+    it; rows that carried them would need three times the memory per task.
+    """
+    order = F.struct(F.col("collected_at").alias("t"), F.lit(1).alias("src"), F.col("feed_pos").alias("pos"))
+    return sightings.groupBy(*OBSERVATION_KEY).agg(
+        F.min(order).alias("first_ord"),
+        F.min_by(F.struct(*FIRST_COLUMNS), order).alias("first_vals"),
+        F.max(order).alias("last_ord"),
+        F.max_by(F.struct(*LAST_COLUMNS), order).alias("last_vals"),
+        F.min("collected_at").alias("first_seen_at"),
+        F.max("collected_at").alias("last_seen_at"),
+    )
+
+
 def build_observations(sightings: DataFrame) -> DataFrame:
     """The observation table from sightings alone (an upsert into an empty table)."""
-    return finish_partials(merge_partials(sighting_partials(sightings)))
+    return finish_partials(reduce_sightings(sightings))
 
 
 def upsert_observations(stored: DataFrame, sightings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ghostwatch.operators import ghosts as G
 from ghostwatch.operators.observations import (
-    finish_partials, merge_partials, observation_versions, observations_as_of, sighting_partials, stored_partials,
+    finish_partials, merge_partials, observation_versions, observations_as_of, reduce_sightings, stored_partials,
 )
 from ghostwatch.plans import common as C
 from ghostwatch.schemas import GHOST_CANDIDATES, TRIP_OBSERVATIONS
@@ -54,7 +54,7 @@ def observation_table(spark: SparkSession, root: str) -> PartitionTable:
 
 def merge_into(table: PartitionTable, sightings: DataFrame) -> DataFrame:
     """Upsert sightings into the stored table, reading and writing only their service dates."""
-    new = merge_partials(sighting_partials(sightings)).checkpoint()
+    new = reduce_sightings(sightings).checkpoint()
     stored = stored_partials(table.read(table.partitions_of(new)))
     table.add(finish_partials(merge_partials(stored.unionByName(new))), replace=True)
     return table.read()

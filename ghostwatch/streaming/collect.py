@@ -24,7 +24,7 @@ from ghostwatch.operators.observations import (
     enrich_stop_updates,
     finish_partials,
     merge_partials,
-    sighting_partials,
+    reduce_sightings,
     stored_partials,
 )
 from ghostwatch.operators.positions import dedup_positions, enrich_vehicle_reports, insert_new_positions
@@ -108,7 +108,7 @@ class ObservationStore:
         return os.path.join(self.root, "partials")
 
     def apply(self, sightings: DataFrame, batch_id: int) -> None:
-        partial = merge_partials(sighting_partials(sightings))
+        partial = reduce_sightings(sightings)
         write_table(partial, batch_path(self.partials_path, batch_id), ["service_date"],
                     mode="overwrite")
 

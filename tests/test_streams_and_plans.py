@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +104,16 @@ def test_scope_join_is_broadcast_and_state_has_no_python(spark, small):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_observations_are_built_from_narrow_rows_in_small_tasks(spark, small, tmp_path):
+    plan = C.observations(C.tables(spark, small))._jdf.queryExecution().optimizedPlan().toString()
+    states, below = plan.split("Aggregate [", 1)[1].split("\n", 1)
+    assert "struct(" in states and "struct(" not in below
+    # 24 MB of incompressible numbers in row groups of 2 MB
+    rows = pa.table({"trip_id": np.random.default_rng(0).integers(0, 2**62, 3 << 20)})
+    pq.write_table(rows, tmp_path / "stop_updates.parquet", row_group_size=1 << 18, use_dictionary=False)
+    assert C.tables(spark, str(tmp_path)).stop_updates.rdd.getNumPartitions() >= 3
+
+
 def test_sweep_reads_one_service_date_partition(spark, small):
     t = C.tables(spark, small)
     path = os.path.join(tempfile.mkdtemp(prefix="obs-"), "trip_observations")
