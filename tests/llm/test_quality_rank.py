@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from ghostwatch.llm import quality_rank
 from ghostwatch.llm.quality_rank import DECISION, fit_quality, learn_ranking, quality
 
 SCHEMA = "doc_id long, text string, quality int, x int"
@@ -29,6 +30,16 @@ def test_better_documents_score_higher(spark):
     assert abs(below - 0.25) < 0.05
 
 
+def test_all_labelled_documents_are_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(quality_rank, "GROUP_ROWS", 100)
+    train = spark.createDataFrame(list(documents(400, 1)), SCHEMA)
+    model = fit_quality(train, train.select("doc_id", "quality"))
+    rows = np.stack([quality_rank.features(r.text) for r in train.collect()])
+    np.testing.assert_allclose(model.mean, rows.mean(axis=0), atol=1e-4)
+    assert abs((model.raw(rows) < model.cut).mean() - 0.25) < 0.01
+    assert model.raw(rows).std() > 0
+
+
 def test_quantile_sets_the_share_below_the_decision():
     rng = np.random.default_rng(1)
     rows = rng.normal(size=(500, 4)).astype(np.float32)
