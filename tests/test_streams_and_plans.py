@@ -114,6 +114,18 @@ def test_observations_are_built_from_narrow_rows_in_small_tasks(spark, small, tm
     assert C.tables(spark, str(tmp_path)).stop_updates.rdd.getNumPartitions() >= 3
 
 
+def test_shuffles_have_more_parts_for_more_rows(spark, small):
+    C.tables(spark, small)
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        keys = spark.range(1 << 20).select(F.xxhash64("id").alias("key"))
+        assert keys.groupBy("key").count().rdd.getNumPartitions() > 2
+        assert keys.limit(9).groupBy("key").count().rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
+
+
 def test_sweep_reads_one_service_date_partition(spark, small):
     t = C.tables(spark, small)
     path = os.path.join(tempfile.mkdtemp(prefix="obs-"), "trip_observations")
