@@ -155,10 +155,12 @@ def reduce_sightings(sightings: DataFrame) -> DataFrame:
     """One partial state per key: ``merge_partials(sighting_partials(sightings))`` on narrow rows.
 
     The aggregate sorts its input, so the states are only put together inside
-    it; rows that carried them would need three times the memory per task.
+    it; rows that carried them would need three times the memory per task. It
+    also runs after the shuffle only: a task that reads a file takes whole row
+    groups, often a day of polls each, and would have to sort all of that.
     """
     order = F.struct(F.col("collected_at").alias("t"), F.lit(1).alias("src"), F.col("feed_pos").alias("pos"))
-    return sightings.groupBy(*OBSERVATION_KEY).agg(
+    return sightings.repartition(*OBSERVATION_KEY).groupBy(*OBSERVATION_KEY).agg(
         F.min(order).alias("first_ord"),
         F.min_by(F.struct(*FIRST_COLUMNS), order).alias("first_vals"),
         F.max(order).alias("last_ord"),

@@ -114,6 +114,17 @@ def test_observations_are_built_from_narrow_rows_in_small_tasks(spark, small, tm
     assert C.tables(spark, str(tmp_path)).stop_updates.rdd.getNumPartitions() >= 3
 
 
+def _sorts_before_shuffling(plan: str) -> bool:
+    """Whether a task that reads the feed sorts its rows, which may be a whole day in one row group."""
+    return "Sort" in plan.rsplit("Exchange hashpartitioning(", 1)[1].split("BroadcastExchange", 1)[0]
+
+
+def test_observations_sort_only_after_the_shuffle(spark, small):
+    assert not _sorts_before_shuffling(_plan(C.observations(C.tables(spark, small))))
+    unbuffered = spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200")
+    assert int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) <= int(unbuffered)
+
+
 def test_shuffles_have_more_parts_for_more_rows(spark, small):
     C.tables(spark, small)
     configured = spark.conf.get("spark.sql.shuffle.partitions")
