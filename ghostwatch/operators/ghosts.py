@@ -187,6 +187,7 @@ def sweep_states(
         sightings.filter(F.col("collected_at") <= instant_lit(s1))
         .select(*OBSERVATION_KEY, "route_id", "operator", "spine", "collected_at", "feed_pos",
                 bucket.alias("bucket_us"))
+        .repartition(*OBSERVATION_KEY)
         .groupBy(*OBSERVATION_KEY, "bucket_us")
         .agg(
             F.min_by(F.struct("route_id", "operator", "spine"),

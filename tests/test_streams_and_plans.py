@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ghostwatch.operators.observations import enrich_stop_updates, observations_as_of
-from ghostwatch.operators.ghosts import detect_ghosts
+from ghostwatch.operators.ghosts import detect_ghosts, sweep_states
 from ghostwatch.plans import common as C
 from ghostwatch.plans import streams
 from ghostwatch.schemas import OBSERVATION_COLUMNS, STOP_UPDATES
@@ -125,6 +125,12 @@ def test_observations_sort_only_after_the_shuffle(spark, small):
     assert int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) <= int(unbuffered)
 
 
+def test_sweeps_sort_only_after_the_shuffle(spark, small):
+    t = C.tables(spark, small)
+    states = sweep_states(C.sightings(t), C.SWEEP_START, C.SWEEP_END)
+    assert not _sorts_before_shuffling(_plan(states))
+
+
 def test_shuffles_have_more_parts_for_more_rows(spark, small):
     C.tables(spark, small)
     configured = spark.conf.get("spark.sql.shuffle.partitions")
