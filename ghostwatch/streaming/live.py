@@ -101,7 +101,9 @@ class GhostSweeper:
         return dt.datetime.fromtimestamp(int(t.timestamp()) // step * step, dt.timezone.utc)
 
     def apply(self, sightings: DataFrame, batch_id: int) -> None:
-        write_table(sightings, batch_path(self._path("sightings"), batch_id), ["service_date"], mode="overwrite")
+        # Writing by date sorts each task's rows, so they are first dealt out in small parts.
+        dealt = sightings.repartition("service_date", "trip_id")
+        write_table(dealt, batch_path(self._path("sightings"), batch_id), ["service_date"], mode="overwrite")
         stored = _read_batches(self.spark, self._path("sightings"), sightings.schema)
         new = stored.filter(F.col("batch_id") == batch_id)
         days = {r[0] for r in new.select("service_date").distinct().collect()}

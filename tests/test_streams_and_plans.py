@@ -131,6 +131,18 @@ def test_sweeps_sort_only_after_the_shuffle(spark, small):
     assert not _sorts_before_shuffling(_plan(states))
 
 
+def test_live_sweeps_store_sightings_in_small_parts(spark, tiny, tmp_path, monkeypatch):
+    t, plans, write = C.tables(spark, tiny), [], L.write_table
+
+    def spy(df, *args, **options):
+        plans.append(_plan(df))
+        write(df, *args, **options)
+
+    monkeypatch.setattr(L, "write_table", spy)
+    L.GhostSweeper(spark, str(tmp_path), C.totals(t), C.SWEEP_START, C.SWEEP_START).apply(C.sightings(t), 0)
+    assert "Exchange hashpartitioning(service_date" in plans[0]
+
+
 def test_shuffles_have_more_parts_for_more_rows(spark, small):
     C.tables(spark, small)
     configured = spark.conf.get("spark.sql.shuffle.partitions")
