@@ -167,8 +167,8 @@ def sweep_states(
     Columns: key, route_id, operator, spine, first_seen_at, last_seen_at
     (as of the sweep) and ``sweep_at``.
 
-    Sightings are reduced to one row per key and grid bucket (partial
-    aggregation before the shuffle), then a window per key yields the
+    Sightings are shuffled by key and reduced to one row per key and grid
+    bucket, then a window per key over the same parts yields the
     running last sighting; each bucket row covers the sweeps up to the next
     bucket, so no key is expanded to more than ``lookback / every`` sweeps.
     """
