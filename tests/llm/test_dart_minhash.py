@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+from ghostwatch.llm import dart_minhash
 from ghostwatch.llm.dart_minhash import dart_signatures, drop_near_duplicates, near_duplicates, shingle_units
 
 SCHEMA = "doc_id long, text string, class_id int, src string"
@@ -80,6 +81,33 @@ def test_pairs_inside_a_family_just_below_the_threshold(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates(df).collect()} == {i: i - i % 2 for i in range(400)}
 
 
+def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
+    # Copies of one text with up to 8 other words each; those with about 3 lie at the threshold.
+    rng = random.Random(7)
+    base = [f"b{i}" for i in range(150)]
+    texts = []
+    for i in range(500):
+        words = list(base)
+        for at in rng.sample(range(150), rng.randrange(9)):
+            words[at] = f"o{i}x{at}"
+        texts.append(" ".join(words))
+    compared = []
+
+    def counted(pairs, *others, similar=dart_minhash._similar):
+        compared.append(pairs.count())
+        return similar(pairs, *others)
+
+    monkeypatch.setattr(dart_minhash, "_similar", counted)
+    df = spark.createDataFrame([(i, t, 1, "x") for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.class_id for r in near_duplicates(df).collect()}
+    sets = [set(shingles(t)) for t in texts]
+    for i in range(500):
+        for j in range(i):
+            both = len(sets[i] & sets[j])
+            assert got[i] == got[j] or both < 0.8 * (len(sets[i]) + len(sets[j]) - both)
+    assert sum(compared[2:]) < len(texts)
+
+
 def test_odd_rows_and_empty_tables(spark):
     long = " ".join(f"é{i}" for i in range(60_000))
     rows = [(1, None, 1, ""), (2, "", 1, ""), (3, " ,", 1, ""), (4, long, 1, None), (5, long + " end", 1, None),
