@@ -194,7 +194,8 @@ def reliability_report_publish(spark: SparkSession, folder: str) -> DataFrame:
     }
     for name, report in reports.items():
         stored[name] = os.path.join(out, name)
-        write_table(report.coalesce(1), stored[name])
+        # Few files, but only finished rows meet in one task, not what they are counted from.
+        write_table(report.hint("rebalance"), stored[name])
     sizes = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("report"), "rows", F.lit(path).alias("path"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ghostwatch.operators.observations import enrich_stop_updates, observations_as_of
 from ghostwatch.operators.ghosts import detect_ghosts, sweep_states
 from ghostwatch.plans import common as C
+from ghostwatch.plans import reports as R
 from ghostwatch.plans import streams
 from ghostwatch.schemas import OBSERVATION_COLUMNS, STOP_UPDATES
 from ghostwatch.sources.sinks import write_observations
@@ -143,6 +144,19 @@ def test_live_sweeps_store_sightings_in_small_parts(spark, tiny, tmp_path, monke
     assert "Exchange hashpartitioning(service_date" in plans[0]
 
 
+def test_published_reports_are_counted_in_many_tasks(spark, tiny, monkeypatch):
+    plans, write = {}, R.write_table
+
+    def spy(df, path, *args):
+        plans[os.path.basename(path)] = _plan(df)
+        write(df, path, *args)
+
+    monkeypatch.setattr(R, "write_table", spy)
+    sizes = R.reliability_report_publish(spark, tiny).collect()
+    assert len(plans) > 10 and not any("Coalesce 1" in plan for plan in plans.values())
+    assert all(len(spark.read.parquet(r.path).inputFiles()) == 1 for r in sizes if r.report not in ("trip_observations", "ghosts"))
+
+
 def test_shuffles_have_more_parts_for_more_rows(spark, small):
     C.tables(spark, small)
     configured = spark.conf.get("spark.sql.shuffle.partitions")
